@@ -154,3 +154,102 @@ def per_place_trend_sentiment(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"))
     joined = top.join(stats, top["name"] == stats["tag"], "left")
     return joined.select("woeid", "rank", "name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean_score")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).  Each
+# states the query's result independently of the Spark plan above.
+
+_RANGE = ("time >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND time < TIMESTAMPTZ '2026-03-30 00:00:00+00'")
+_STOP = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
+_UPSERT_ORDER = ("length(tweet_id) DESC, tweet_id DESC, batch_id DESC, score DESC NULLS LAST, "
+                 "user_id DESC, retweet DESC, day DESC")
+
+
+def _resolved_sql(key: str = "measurement, tag, time", order: str = _UPSERT_ORDER, where: str = "TRUE") -> str:
+    return (f"SELECT * FROM sentiment_points WHERE {where} "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1")
+
+
+_PANEL_WHERE = f"measurement = 'sentiment' AND {_RANGE}"
+_PANEL_POINTS = f"SELECT * FROM ({_resolved_sql(where=_PANEL_WHERE)}) WHERE score IS NOT NULL"
+_PANEL_POINTS_BY_TWEET = (
+    "SELECT * FROM ("
+    + _resolved_sql("measurement, tag, time, tweet_id",
+                    "batch_id DESC, score DESC NULLS LAST, user_id DESC, retweet DESC, day DESC",
+                    f"measurement = 'sentiment' AND {_RANGE}")
+    + ") WHERE score IS NOT NULL")
+
+
+def _window_end_sql(seconds: int) -> str:
+    return (f"least(to_timestamp((floor(epoch_ms(time) / {seconds * 1000}) + 1) * {seconds}), {_STOP})")
+
+
+_PANEL_TAG_LIST = "('#RinkRivals', 'Group F', '#MapleMarathon', '#LakeshoreLive', '#PuckDrop')"
+_HISTOGRAM_TAG_LIST = "('#RinkRivals', 'Group F')"
+
+LATEST_POINTS_SQL = _resolved_sql()
+LATEST_POINTS_BY_TWEET_SQL = _resolved_sql(
+    "measurement, tag, time, tweet_id", "batch_id DESC, score DESC NULLS LAST, user_id DESC, retweet DESC, day DESC")
+READ_POINTS_RANGE_SQL = (f"SELECT * FROM ({_resolved_sql()}) WHERE time >= TIMESTAMPTZ '2026-03-09 00:00:00+00' "
+                         "AND time < TIMESTAMPTZ '2026-03-16 00:00:00+00'")
+SCORE_VALUES_IN_RANGE_SQL = f"SELECT tag, time, score AS value FROM ({_PANEL_POINTS})"
+TAG_FILTERED_POINTS_SQL = f"SELECT tag, time, tweet_id, score FROM sentiment_points WHERE tag IN {_PANEL_TAG_LIST}"
+TREND_SENTIMENT_PANEL_SQL = (f"SELECT tag, {_window_end_sql(60)} AS time, avg(score) AS mean_score "
+                             f"FROM ({_PANEL_POINTS}) WHERE tag IN {_PANEL_TAG_LIST} GROUP BY ALL")
+TREND_SENTIMENT_30S_SQL = (f"SELECT tag, {_window_end_sql(30)} AS time, avg(score) AS mean_score "
+                           f"FROM ({_PANEL_POINTS}) WHERE tag IN {_PANEL_TAG_LIST} GROUP BY ALL")
+ENGAGEMENT_COUNT_PANEL_SQL = f"SELECT tag, {_window_end_sql(60)} AS time, count(*) AS n FROM ({_PANEL_POINTS}) GROUP BY ALL"
+ENGAGEMENT_COUNTS_BY_TWEET_SQL = (f"SELECT tag, {_window_end_sql(60)} AS time, count(*) AS n "
+                                  f"FROM ({_PANEL_POINTS_BY_TWEET}) GROUP BY ALL")
+TOTAL_COUNT_PANEL_SQL = f"SELECT tag, count(*) AS n FROM ({_PANEL_POINTS}) GROUP BY ALL"
+HOURLY_TREND_SENTIMENT_SQL = (f"SELECT tag, {_window_end_sql(3600)} AS time, count(*) AS n, avg(score) AS mean_score "
+                              f"FROM ({_PANEL_POINTS}) GROUP BY ALL")
+SCORE_HISTOGRAM_PANEL_SQL = f"""
+WITH p AS (SELECT tag, score FROM ({_PANEL_POINTS}) WHERE tag IN {_HISTOGRAM_TAG_LIST}),
+s AS (SELECT tag, min(score) AS lo0, (max(score) - min(score)) / 17.0 AS w FROM p GROUP BY tag),
+b AS (SELECT p.tag, s.lo0, s.w,
+             CASE WHEN s.w = 0 THEN 1 ELSE least(17, 1 + floor((p.score - s.lo0) / s.w)) END::BIGINT AS bin
+      FROM p JOIN s USING (tag))
+SELECT tag, bin, lo0 + (bin - 1) * w AS lo, lo0 + bin * w AS hi, count(*) AS n FROM b GROUP BY tag, bin, lo0, w
+"""
+SCORE_HISTOGRAM_FIXED_BOUNDS_SQL = f"""
+WITH b AS (SELECT tag, least(17, 1 + floor(17.0 * (score + 1) / 2))::BIGINT AS bin
+           FROM ({_PANEL_POINTS}) WHERE tag IN {_HISTOGRAM_TAG_LIST})
+SELECT tag, bin, -1 + (bin - 1) * (2.0 / 17) AS lo, -1 + bin * (2.0 / 17) AS hi, count(*) AS n FROM b GROUP BY tag, bin
+"""
+RETWEET_SHARE_PER_TAG_SQL = f"""
+SELECT tag, count(*) AS n, count(*) FILTER (WHERE retweet = 1) AS retweets,
+       (count(*) FILTER (WHERE retweet = 1)) / count(*) AS share,
+       avg(score) FILTER (WHERE retweet = 0) AS mean_original,
+       avg(score) FILTER (WHERE retweet = 1) AS mean_retweet
+FROM ({_PANEL_POINTS}) GROUP BY tag
+"""
+TAG_SENTIMENT_SUMMARY_SQL = f"""
+SELECT tag, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, avg(score) AS mean_score,
+       min(score) AS min_score, max(score) AS max_score, count(DISTINCT user_id) AS users
+FROM ({_PANEL_POINTS}) GROUP BY ALL
+"""
+TOP_USERS_PER_TAG_SQL = f"""
+SELECT tag, CAST(rank AS INTEGER) AS rank, user_id, n FROM (
+  SELECT tag, user_id, n, row_number() OVER (PARTITION BY tag ORDER BY n DESC, user_id ASC) AS rank
+  FROM (SELECT tag, user_id, count(*) AS n FROM ({_PANEL_POINTS}) GROUP BY tag, user_id))
+WHERE rank <= 10
+"""
+UPSERT_COLLISION_REPORT_SQL = f"""
+WITH pts AS (SELECT * FROM sentiment_points WHERE measurement = 'sentiment'),
+stats AS (SELECT tag, day, count(*) AS rows, count(DISTINCT tweet_id) AS posts, count(DISTINCT time) AS points
+          FROM pts GROUP BY tag, day),
+surv AS (SELECT tag, day, count(DISTINCT tweet_id) AS surviving
+         FROM ({_resolved_sql(where="measurement = 'sentiment'")}) GROUP BY tag, day)
+SELECT stats.tag, stats.day, rows, posts, points, posts - coalesce(surviving, 0) AS hidden
+FROM stats LEFT JOIN surv ON stats.tag = surv.tag AND stats.day = surv.day
+"""
+PER_PLACE_TREND_SENTIMENT_SQL = f"""
+WITH latest AS (
+  SELECT woeid, trends FROM trend_snapshots WHERE trends IS NOT NULL AND len(trends) > 0
+  QUALIFY row_number() OVER (PARTITION BY woeid ORDER BY as_of DESC) = 1),
+top AS (SELECT woeid, CAST(i AS INTEGER) AS rank, trends[i].name AS name
+        FROM latest, range(1, least(len(trends), 5) + 1) AS r(i)),
+stats AS (SELECT tag, count(*) AS n, avg(score) AS mean_score FROM ({_PANEL_POINTS}) GROUP BY tag)
+SELECT woeid, rank, name, coalesce(n, 0) AS n, mean_score FROM top LEFT JOIN stats ON top.name = stats.tag
+"""

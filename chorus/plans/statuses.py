@@ -170,3 +170,52 @@ def run_validate_statuses(spark: SparkSession, statuses_path: str, quarantine_pa
     checked = df.withColumn("reason", status_problem(df))
     checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
     return checked.where(F.col("reason").isNull()).drop("reason")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_FULL_TEXT = "CASE WHEN truncated THEN extended_tweet.full_text ELSE text END"
+_HAY = f"lower(coalesce({_FULL_TEXT}, '') || chr(10) || coalesce(\"user\".screen_name, ''))"
+_WS = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+ENGLISH_STATUSES_SQL = "SELECT id_str, created_at, lang, \"user\".id_str AS user_id FROM statuses WHERE lang = 'en'"
+FLATTEN_STATUSES_SQL = f"""
+SELECT id_str AS tweet_id, created_at, "user".screen_name AS user_name, "user".id_str AS user_id,
+       starts_with(text, 'R') AS retweet, {_FULL_TEXT} AS tweet_body, lang FROM statuses
+"""
+FLAG_RETWEETS_SQL = "SELECT DISTINCT id_str, starts_with(text, 'R') AS retweet FROM statuses"
+FLAG_RETWEETS_STRICT_SQL = "SELECT DISTINCT id_str, starts_with(text, 'RT @') AS retweet FROM statuses"
+CLEAN_POST_TEXT_SQL = f"""
+SELECT DISTINCT id_str,
+  regexp_replace(regexp_replace(regexp_replace({_FULL_TEXT}, '(?:RT @|https|[@#])[^{_WS}]+', '', 'g'),
+                                '[ \\n]+', ' ', 'g'), '[{_WS}]+\\z', '', 'g') AS clean_text
+FROM statuses
+"""
+TAKE_FIRST_POSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at, TRY_CAST(id_str AS HUGEINT), id_str) AS INTEGER) AS rank,
+       id_str, created_at
+FROM (SELECT DISTINCT id_str, created_at FROM statuses WHERE lang = 'en' AND created_at IS NOT NULL)
+ORDER BY created_at, TRY_CAST(id_str AS HUGEINT), id_str LIMIT 20
+"""
+LANGUAGE_MIX_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, lang, count(*) AS n, coalesce(lang = 'en', false) AS kept
+FROM (SELECT DISTINCT id_str, created_at, lang FROM statuses WHERE created_at IS NOT NULL) GROUP BY ALL
+"""
+VALIDATE_STATUSES_SQL = """
+SELECT id_str, CASE
+  WHEN NOT coalesce(regexp_full_match(id_str, '[0-9]{1,19}'), false) THEN 'bad_id'
+  WHEN created_at IS NULL THEN 'no_time'
+  WHEN "user" IS NULL OR "user".id_str IS NULL OR "user".screen_name IS NULL THEN 'no_user'
+  WHEN text IS NULL THEN 'no_text'
+  WHEN coalesce(truncated, false) AND extended_tweet.full_text IS NULL THEN 'no_full_text'
+END AS reason FROM statuses
+"""
+TAG_FIRST_KEYWORD_LITERAL_SQL = f"""
+SELECT DISTINCT id_str, CASE
+  WHEN contains({_HAY}, '#rinkrivals') THEN '#RinkRivals'
+  WHEN contains({_HAY}, 'group f') THEN 'Group F'
+  WHEN contains({_HAY}, 'u.s. tour') THEN 'U.S. Tour'
+  WHEN contains({_HAY}, '$nrth') THEN '$NRTH'
+  WHEN contains({_HAY}, 'c++ night') THEN 'C++ Night'
+END AS tags FROM statuses
+"""

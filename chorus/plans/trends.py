@@ -26,3 +26,24 @@ def trend_rank_history(spark: SparkSession, root: str) -> DataFrame:
 def validate_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Every trend name ever fetched, with whether it works as a tagging pattern."""
     return ops.validate_trend_names(inputs.trend_snapshots(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_LATEST = """
+SELECT DISTINCT woeid, as_of, trends FROM trend_snapshots WHERE trends IS NOT NULL AND len(trends) > 0
+QUALIFY as_of = max(as_of) OVER (PARTITION BY woeid)
+"""
+LATEST_TRENDS_SQL = _LATEST
+TOP_TRENDS_SQL = f"""
+SELECT woeid, CAST(i AS INTEGER) AS rank, trends[i].name AS name
+FROM ({_LATEST}) AS l, range(1, least(len(trends), 5) + 1) AS r(i)
+"""
+TREND_RANK_HISTORY_SQL = """
+WITH snaps AS (SELECT DISTINCT woeid, as_of, trends FROM trend_snapshots WHERE trends IS NOT NULL AND len(trends) > 0),
+entries AS (SELECT woeid, as_of, trends[i].name AS name, min(i) AS rank
+            FROM snaps, range(1, least(len(trends), 5) + 1) AS r(i) GROUP BY ALL)
+SELECT woeid, name, count(*) AS snapshots, CAST(min(rank) AS INTEGER) AS best_rank,
+       min(as_of) AS first_seen, max(as_of) AS last_seen
+FROM entries GROUP BY woeid, name
+"""
