@@ -18,8 +18,9 @@ from chorus.schemas import POST_FIELDS, SCORED_FIELDS
 TEXT_FIELDS = ("tweet_id", "user_name", "user_id", "tweet_body", "tags")
 MESSAGE_META = ("partition", "offset", "timestamp")
 
-# JSON types a text field may hold: a string or a number (its text is kept).
-_TEXT_TYPES = ("STRING", "BIGINT", "DOUBLE", "NULL")
+# JSON types a text field may hold: a string or a number (its text is kept),
+# or null (VOID).  BIGINT, DOUBLE and DECIMAL(p,s) are the number types.
+_TEXT_TYPES = ("STRING", "BIGINT", "DOUBLE", "VOID")
 # Accepted spellings of a post time: "2026-03-04 16:00:05+00:00" and
 # "2026-03-04T16:00:05.000Z".
 TIME_FORMATS = ("yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
@@ -63,13 +64,13 @@ def _time_state(doc: Column, name: str):
     t = _type(doc, name)
     text = _text(doc, name)
     parsed = F.when(t == "STRING", parse_time_text(text))
-    ok = _is_missing(doc, name) | (t == "NULL") | parsed.isNotNull()
+    ok = _is_missing(doc, name) | (t == "VOID") | parsed.isNotNull()
     return ok, parsed
 
 
 def _bool_state(doc: Column, name: str):
     t = _type(doc, name)
-    ok = _is_missing(doc, name) | t.isin("BOOLEAN", "NULL")
+    ok = _is_missing(doc, name) | t.isin("BOOLEAN", "VOID")
     return ok, F.when(t == "BOOLEAN", F.try_variant_get(doc, f"$.{name}", "boolean"))
 
 
