@@ -53,15 +53,19 @@ def load_scored_points(spark: SparkSession, root: str) -> DataFrame:
     return to_points(drop_untagged(parsed_scored(inputs.scored_messages(spark, root)))).select(*POINT_OUT)
 
 
-def load_batch(messages: DataFrame, points_path: str, rejects_dir: str, batch_id: int) -> None:
+def load_batch(messages: DataFrame, points_path: str, rejects_dir: str, batch_id: int,
+               cache: bool = False) -> None:
     """Load one batch of scored messages into the point store.
 
     Rejected messages go to quarantine; points land in the ``day`` and
     ``batch_id`` partitions of this batch, which a re-run replaces.
     """
     parsed = M.parse_scored(messages)
+    if cache:
+        parsed = parsed.persist()
     T.write_points(to_points(drop_untagged(M.accepted(parsed))), points_path, batch_id)
     T.write_quarantine(M.rejected(parsed), rejects_dir, batch_id)
+    parsed.unpersist()
 
 
 def run_load_job(spark: SparkSession, messages_path: str, points_path: str, rejects_dir: str,

@@ -133,7 +133,8 @@ def maintain_batch(spark: SparkSession, batch: DataFrame, epoch: int, store_path
                    panels: dict[str, tuple[PanelSpec, str]], start, stop) -> None:
     """Apply one micro-batch of points to the store and to every maintained panel."""
     columns = [f.name for f in POINT.fields]
-    (batch.select(*columns).withColumn("_epoch", F.lit(epoch).cast("long")).write
+    batch = batch.select(*columns).persist()
+    (batch.withColumn("_epoch", F.lit(epoch).cast("long")).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "_epoch").parquet(store_path))
     store = spark.read.parquet(store_path).select(*columns)
@@ -143,6 +144,7 @@ def maintain_batch(spark: SparkSession, batch: DataFrame, epoch: int, store_path
         (_delta(touched, rows, spec, epoch).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
         touched.unpersist()
+    batch.unpersist()
 
 
 def live_panels(spark: SparkSession, points: DataFrame, store_path: str,
