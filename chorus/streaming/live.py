@@ -1,161 +1,154 @@
 """Live dashboard panels maintained over a stream of points.
 
 A panel query over the whole range would re-read the store on every refresh.
-Here each micro-batch instead:
-
-1. appends its points to a point store (``day`` and ``_epoch`` partitions, so
-   a replayed micro-batch rewrites only its own partitions);
-2. finds the panel keys it touched: ``(tag, window)`` pairs for the windowed
-   panels, tags for the totals and histograms, including late points that
-   fall into old windows;
-3. recomputes just those keys from the store, reading only the touched days,
-   with the same upsert and panel operators as the batch queries;
-4. writes the recomputed rows as the micro-batch's delta, with a tombstone for
-   a touched key that no longer has a row (a replacement can empty a window).
-
-The maintained table is the latest delta per key, so after every micro-batch
-it equals the batch panel over all points seen so far.  Deltas merge on read;
-``compact`` folds them into one version.
+Instead, one stateful operator keeps, per tag and epoch-aligned window, the
+store's upsert survivors of that window: for each point time, the row that
+the store would keep (greatest tweet_id, then batch, then score).  A
+micro-batch updates only the windows its points fall into, late points and
+replacements included, and emits each updated window's count, score sum and
+surviving scores.  Nothing is dropped for age and no window is closed.
+
+The emitted rows land in a window table, one delta per micro-batch (a
+replayed micro-batch rewrites its own delta), and the panels are read from
+the latest row per window:
+
+* trend: mean score per listed tag and window;
+* engagement: points per tag and window;
+* totals: the sum of a tag's window counts;
+* histograms: the surviving scores of a tag's windows, binned like the batch panel.
+
+State per window is bounded by its distinct point times (60 for whole
+seconds in a minute window), however many posts collide on them, so a
+burst on a busy tag costs no more state than a quiet minute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from chorus.operators import panels as P
-from chorus.operators.points import filter_measurement, panel_points, time_range
-from chorus.schemas import POINT
-from chorus.streaming.jobs import DEFAULT_TRIGGER, _start
-
-
-@dataclass(frozen=True)
-class PanelSpec:
-    """A maintained panel: its key, value columns and how to compute it."""
-
-    name: str
-    key: tuple[str, ...]
-    values: tuple[str, ...]
-    tags: tuple[str, ...] | None
-    every: int | None          # window seconds; None for whole-range panels
-    kind: str                  # "mean", "count", "total" or "histogram"
-
-
-def trend_panel(tags: Sequence[str], every: int = 60) -> PanelSpec:
-    return PanelSpec("trend", ("tag", "time"), ("mean_score",), tuple(tags), every, "mean")
-
-
-def engagement_panel(every: int = 60) -> PanelSpec:
-    return PanelSpec("engagement", ("tag", "time"), ("n",), None, every, "count")
+from chorus.operators.points import _ts, filter_measurement, time_range
+from chorus.streaming.jobs import DEFAULT_TRIGGER
+
+WINDOW_STATE = StructType([
+    StructField("times", ArrayType(LongType())),
+    StructField("ids", ArrayType(StringType())),
+    StructField("batches", ArrayType(LongType())),
+    StructField("scores", ArrayType(DoubleType())),
+])
+
+WINDOW_ROW = StructType([
+    StructField("tag", StringType()),
+    StructField("wstart", LongType()),
+    StructField("n", LongType()),
+    StructField("total", DoubleType()),
+    StructField("scores", ArrayType(DoubleType())),
+])
+
+
+def _survivors(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row per point time: the greatest (id length, id, batch, score), null score lowest."""
+    ranked = frame.assign(_len=frame["ids"].str.len(),
+                          _score=frame["scores"].astype("float64").fillna(float("-inf")))
+    ranked = ranked.sort_values(["times", "_len", "ids", "batches", "_score"], kind="mergesort")
+    return ranked.drop_duplicates("times", keep="last")[["times", "ids", "batches", "scores"]]
+
+
+def _update_window(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    tag, wstart = key
+    parts = []
+    if state.exists:
+        times, ids, batches, scores = state.get
+        parts.append(pd.DataFrame({"times": list(times), "ids": list(ids),
+                                   "batches": list(batches), "scores": list(scores)}))
+    for pdf in frames:
+        parts.append(pdf.rename(columns={"t": "times", "tweet_id": "ids", "batch_id": "batches",
+                                         "score": "scores"})[["times", "ids", "batches", "scores"]])
+    merged = pd.concat(parts, ignore_index=True)
+    merged["scores"] = merged["scores"].astype("float64")
+    best = _survivors(merged)
+    scores = [None if pd.isna(s) else float(s) for s in best["scores"]]
+    state.update((best["times"].astype("int64").tolist(), best["ids"].tolist(),
+                  best["batches"].astype("int64").tolist(), scores))
+    present = [s for s in scores if s is not None]
+    yield pd.DataFrame({"tag": [tag], "wstart": [int(wstart)], "n": [len(present)],
+                        "total": [float(sum(present)) if present else None], "scores": [present]})
+
+
+def window_updates(points: DataFrame, start, stop, every: int = 60) -> DataFrame:
+    """Stream of updated windows: per tag and window, the survivors' count, sum and scores."""
+    step = every * 1_000_000
+    micros = F.unix_micros("time")
+    scoped = time_range(filter_measurement(points), start, stop).select(
+        "tag", (micros - F.pmod(micros, F.lit(step))).alias("wstart"), micros.alias("t"),
+        "tweet_id", F.coalesce(F.col("batch_id"), F.lit(0)).cast("long").alias("batch_id"), "score")
+    return scoped.groupBy("tag", "wstart").applyInPandasWithState(
+        _update_window, WINDOW_ROW, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained window table: the latest row per tag and window."""
+    deltas = spark.read.parquet(path)
+    latest = deltas.groupBy("tag", "wstart").agg(
+        F.max_by(F.struct("n", "total", "scores"), "_epoch").alias("_w"))
+    return latest.select("tag", "wstart", "_w.n", "_w.total", "_w.scores")
 
 
-def total_panel() -> PanelSpec:
-    return PanelSpec("total", ("tag",), ("n",), None, None, "total")
+def live_windows(spark: SparkSession, points: DataFrame, path: str, checkpoint: str, start, stop,
+                 every: int = 60, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Maintain the window table at ``path`` over a stream of points."""
+    updates = window_updates(points, start, stop, every)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("_epoch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
 
-def histogram_panel(tags: Sequence[str]) -> PanelSpec:
-    return PanelSpec("histogram", ("tag", "bin"), ("lo", "hi", "n"), tuple(tags), None, "histogram")
+    writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
-def _in_scope(points: DataFrame, spec: PanelSpec, start, stop) -> DataFrame:
-    df = time_range(filter_measurement(points), start, stop)
-    if spec.tags is not None:
-        df = df.where(F.col("tag").isin(list(spec.tags)))
-    return df
+def _label(every: int, stop) -> F.Column:
+    return F.least(F.timestamp_micros(F.col("wstart") + F.lit(every * 1_000_000)), _ts(stop))
 
 
-def _touched(batch: DataFrame, spec: PanelSpec, start, stop) -> DataFrame:
-    """Keys (and their days) the micro-batch's points may change."""
-    df = _in_scope(batch, spec, start, stop)
-    if spec.every is not None:
-        return df.select("tag", P.window_label(F.col("time"), spec.every, stop).alias("time"),
-                         F.to_date("time").alias("day")).distinct()
-    return df.select("tag").distinct()
+def trend_from_windows(windows: DataFrame, tags: Sequence[str], stop, every: int = 60) -> DataFrame:
+    """Mean score per listed tag and window."""
+    w = windows.where(F.col("tag").isin(list(tags)) & (F.col("n") > 0))
+    return w.select("tag", _label(every, stop).alias("time"), (F.col("total") / F.col("n")).alias("mean_score"))
 
 
-def _recompute(store: DataFrame, touched: DataFrame, spec: PanelSpec, start, stop) -> DataFrame:
-    """Panel rows of the touched keys, from the store."""
-    if spec.every is not None:
-        days = touched.select("day").distinct()
-        rows = store.join(F.broadcast(days), "day", "left_semi")
-        pts = panel_points(rows, start, stop, tags=spec.tags)
-        pts = pts.withColumn("_label", P.window_label(F.col("time"), spec.every, stop))
-        keys = touched.select("tag", F.col("time").alias("_label"))
-        pts = pts.join(keys, ["tag", "_label"], "left_semi").drop("_label")
-        if spec.kind == "mean":
-            return P.trend_sentiment(pts, stop, spec.every)
-        return P.engagement_count(pts, stop, spec.every)
-    tags = touched.select("tag")
-    pts = panel_points(store.join(tags, "tag", "left_semi"), start, stop, tags=spec.tags)
-    if spec.kind == "total":
-        return P.total_count(pts)
-    return P.score_histogram(pts)
+def engagement_from_windows(windows: DataFrame, stop, every: int = 60) -> DataFrame:
+    """Points per tag and window."""
+    w = windows.where(F.col("n") > 0)
+    return w.select("tag", _label(every, stop).alias("time"), "n")
 
 
-def _delta(touched: DataFrame, rows: DataFrame, spec: PanelSpec, epoch: int) -> DataFrame:
-    """Recomputed rows plus tombstones, stamped with the micro-batch id."""
-    present = rows.withColumn("_present", F.lit(True))
-    if spec.kind == "histogram":
-        # Every bin of a recomputed tag is rewritten; absent bins become tombstones.
-        bins = (touched.select("tag", F.explode(F.sequence(F.lit(1), F.lit(P.BINS))).alias("bin"))
-                .withColumn("bin", F.col("bin").cast("long")))
-        keyed = bins.join(present, ["tag", "bin"], "left")
-    else:
-        keyed = touched.select(*spec.key).join(present, list(spec.key), "left")
-    out = keyed.select(*spec.key, *spec.values,
-                       F.coalesce(F.col("_present"), F.lit(False)).alias("_present"))
-    return out.withColumn("_epoch", F.lit(epoch).cast("long"))
+def totals_from_windows(windows: DataFrame) -> DataFrame:
+    """Points per tag over the range."""
+    return windows.where(F.col("n") > 0).groupBy("tag").agg(F.sum("n").alias("n"))
 
 
-def read_live_panel(spark: SparkSession, path: str, spec: PanelSpec) -> DataFrame:
-    """The maintained panel: the latest delta row per key, tombstones removed."""
-    deltas = spark.read.parquet(path)
-    latest = deltas.groupBy(*spec.key).agg(
-        F.max_by(F.struct(*spec.values, "_present"), "_epoch").alias("_row"))
-    return (latest.where(F.col("_row._present"))
-            .select(*spec.key, *[F.col(f"_row.{v}").alias(v) for v in spec.values]))
+def histograms_from_windows(windows: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """The histogram panel of the listed tags from the windows' surviving scores."""
+    scores = windows.where(F.col("tag").isin(list(tags))).select("tag", F.explode("scores").alias("score"))
+    return P.score_histogram(scores)
 
 
-def compact(spark: SparkSession, path: str, spec: PanelSpec, out_path: str) -> None:
-    """Fold all deltas into one version at ``out_path`` (epoch of the newest delta)."""
+def compact(spark: SparkSession, path: str, out_path: str) -> None:
+    """Fold all deltas of a window table into one version at ``out_path``."""
     deltas = spark.read.parquet(path)
     newest = deltas.agg(F.max("_epoch")).collect()[0][0]
-    current = read_live_panel(spark, path, spec).withColumn("_present", F.lit(True))
-    current.withColumn("_epoch", F.lit(newest).cast("long")).write.mode("overwrite") \
-        .partitionBy("_epoch").parquet(out_path)
-
-
-def maintain_batch(spark: SparkSession, batch: DataFrame, epoch: int, store_path: str,
-                   panels: dict[str, tuple[PanelSpec, str]], start, stop) -> None:
-    """Apply one micro-batch of points to the store and to every maintained panel."""
-    columns = [f.name for f in POINT.fields]
-    batch = batch.select(*columns).persist()
-    (batch.withColumn("_epoch", F.lit(epoch).cast("long")).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "_epoch").parquet(store_path))
-    store = spark.read.parquet(store_path).select(*columns)
-    for spec, path in panels.values():
-        touched = _touched(batch, spec, start, stop).cache()
-        rows = _recompute(store, touched, spec, start, stop)
-        (_delta(touched, rows, spec, epoch).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
-        touched.unpersist()
-    batch.unpersist()
-
-
-def live_panels(spark: SparkSession, points: DataFrame, store_path: str,
-                panels: dict[str, tuple[PanelSpec, str]], checkpoint: str, start, stop,
-                trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Maintain ``panels`` (name -> (spec, table path)) over a stream of points."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        maintain_batch(spark, batch, batch_id, store_path, panels, start, stop)
-
-    return _start(points, handle, checkpoint, trigger)
+    (read_windows(spark, path).withColumn("_epoch", F.lit(newest).cast("long")).write
+     .mode("overwrite").partitionBy("_epoch").parquet(out_path))
 
 
 def watermarked_counts(points: DataFrame, every: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:

@@ -78,26 +78,34 @@ def test_histogram_bins(spark):
     assert [(r.bin, r.lo, r.hi, r.n) for r in hist if r.tag == "B"] == [(1, 0.0, 0.0, 1)]
 
 
+def _same(got, expected, cols):
+    a = sorted(tuple(r[c] for c in cols) for r in got.collect())
+    b = sorted(tuple(r[c] for c in cols) for r in expected.collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:-1] == y[:-1] and x[-1] == pytest.approx(y[-1]), (x, y)
+
+
 def test_live_panels_equal_batch_after_late_and_restarted_delivery(spark):
     base = tempfile.mkdtemp(prefix="chorus-live-")
-    source, store, ck = f"{base}/source", f"{base}/store", f"{base}/ck"
-    specs = {"trend": (live.trend_panel(["A", "B"]), f"{base}/trend"),
-             "engagement": (live.engagement_panel(), f"{base}/engagement"),
-             "total": (live.total_panel(), f"{base}/total"),
-             "histogram": (live.histogram_panel(["A", "B"]), f"{base}/histogram")}
+    source, windows, ck = f"{base}/source", f"{base}/windows", f"{base}/ck"
     deliveries = [({"12", "13", "14", "15"}, 1), ({"10", "11"}, 2), ({"9"}, 3)]
     for ids, batch in deliveries:
         points(spark, ids, batch).write.mode("append").parquet(source)
         stream = spark.readStream.schema(POINT).parquet(source)
-        jobs.run_to_end(live.live_panels(spark, stream, store, specs, ck, START, STOP, trigger=None))
+        jobs.run_to_end(live.live_windows(spark, stream, windows, ck, START, STOP, trigger=None))
+    w = live.read_windows(spark, windows)
     everything = panel_points(points(spark), START, STOP)
-    expected = {
-        "trend": P.trend_sentiment(everything.where(F.col("tag").isin("A", "B")), STOP),
-        "engagement": P.engagement_count(everything, STOP),
-        "total": P.total_count(everything),
-        "histogram": P.score_histogram(everything),
-    }
-    for name, (spec, path) in specs.items():
-        got = live.read_live_panel(spark, path, spec)
-        cols = list(spec.key) + list(spec.values)
-        assert sorted(got.select(*cols).collect()) == sorted(expected[name].select(*cols).collect()), name
+    _same(live.trend_from_windows(w, ["A", "B"], STOP),
+          P.trend_sentiment(everything.where(F.col("tag").isin("A", "B")), STOP), ["tag", "time", "mean_score"])
+    _same(live.engagement_from_windows(w, STOP), P.engagement_count(everything, STOP), ["tag", "time", "n"])
+    _same(live.totals_from_windows(w), P.total_count(everything), ["tag", "n"])
+    _same(live.histograms_from_windows(w, ["A", "B"]), P.score_histogram(everything), ["tag", "bin", "lo", "hi", "n"])
+
+
+def test_live_panels_equal_batch_on_the_point_table(spark, sf001):
+    from chorus.plans import dashboard, streams
+    pairs = [(streams.live_trend_sentiment, dashboard.trend_sentiment_panel, ["tag", "time", "mean_score"]),
+             (streams.live_score_histograms, dashboard.score_histogram_panel, ["tag", "bin", "lo", "hi", "n"])]
+    for live_query, batch_query, cols in pairs:
+        _same(live_query(spark, sf001), batch_query(spark, sf001), cols)
