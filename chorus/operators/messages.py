@@ -34,56 +34,66 @@ def decode_value(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
-
+def parse_time_text(text: Column) -> Column:
+    """A post time from either accepted spelling, else null."""
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
 
-def _type(doc: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(doc, name))
 
+def with_fields(messages: DataFrame, fields, time_field: str = "created_at",
+                bool_field: str = "retweet") -> DataFrame:
+    """Parse each value once and extract every field's JSON type and text once.
 
-def _is_missing(doc: Column, name: str) -> Column:
-    return _field(doc, name).isNull()
+    The document and the per-field facts come out of one-element generators.
+    Filters on columns derived from them cannot be pushed below a generator,
+    so the acceptance checks read these columns instead of re-parsing the
+    value inside a pushed-down filter.  For each field ``f``: ``_t_f`` is its
+    JSON type (null when missing, ``VOID`` for JSON null) and ``_s_f`` its
+    text; the time field is also parsed (``_p_``) and the flag read as a
+    boolean (``_b_``).
+    """
+    doc = F.try_parse_json(decode_value(F.col("value")))
+    parsed = messages.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
+    d = F.col("_doc")
+    items = [F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False)).alias("_object")]
+    for f in fields:
+        items.append(F.schema_of_variant(F.variant_get(d, f"$.{f}", "variant")).alias(f"_t_{f}"))
+        items.append(F.try_variant_get(d, f"$.{f}", "string").alias(f"_s_{f}"))
+    items.append(parse_time_text(F.try_variant_get(d, f"$.{time_field}", "string")).alias(f"_p_{time_field}"))
+    items.append(F.try_variant_get(d, f"$.{bool_field}", "boolean").alias(f"_b_{bool_field}"))
+    return parsed.select("*", F.inline(F.array(F.struct(*items)))).drop("_doc")
 
 
-def _text_ok(doc: Column, name: str) -> Column:
-    t = _type(doc, name)
-    return _is_missing(doc, name) | t.isin(*_TEXT_TYPES) | t.startswith("DECIMAL")
+def _type(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
 
-def _text(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "string")
+def _text_ok(name: str) -> Column:
+    t = _type(name)
+    return t.isNull() | t.isin(*_TEXT_TYPES) | t.startswith("DECIMAL")
 
 
-def parse_time_text(text: Column) -> Column:
-    """A post time from either accepted spelling, else null."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+def _time_state(name: str):
+    t = _type(name)
+    parsed = F.when(t == "STRING", F.col(f"_p_{name}"))
+    return t.isNull() | (t == "VOID") | parsed.isNotNull(), parsed
 
 
-def _time_state(doc: Column, name: str):
-    t = _type(doc, name)
-    text = _text(doc, name)
-    parsed = F.when(t == "STRING", parse_time_text(text))
-    ok = _is_missing(doc, name) | (t == "VOID") | parsed.isNotNull()
-    return ok, parsed
+def _bool_state(name: str):
+    t = _type(name)
+    return t.isNull() | t.isin("BOOLEAN", "VOID"), F.when(t == "BOOLEAN", F.col(f"_b_{name}"))
 
 
-def _bool_state(doc: Column, name: str):
-    t = _type(doc, name)
-    ok = _is_missing(doc, name) | t.isin("BOOLEAN", "VOID")
-    return ok, F.when(t == "BOOLEAN", F.try_variant_get(doc, f"$.{name}", "boolean"))
-
+def _all(checks) -> Column:
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & F.coalesce(c, F.lit(False))
+    return out
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``_doc``: the value parsed once into a VARIANT (null when not JSON).
 
-    The document comes out of a one-element generator.  Filters on columns
-    derived from it cannot be pushed below a generator, so the field checks
-    and extractions all reuse this one parse instead of each re-parsing the
-    value inside a pushed-down filter.
-    """
-    doc = F.try_parse_json(decode_value(F.col("value")))
-    return messages.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
+def _select_parsed(df: DataFrame, messages: DataFrame, values: dict, names, accepted: Column) -> DataFrame:
+    return df.select(*[c for c in messages.columns],
+                     *[F.when(accepted, values[f]).alias(f) for f in names],
+                     accepted.alias("_accepted"))
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
@@ -94,23 +104,14 @@ def parse_posts(messages: DataFrame) -> DataFrame:
     boolean and ``created_at`` one of the two time spellings.  Missing fields
     and JSON nulls give nulls; extra fields are ignored.
     """
-    doc = F.col("_doc")
-    df = with_document(messages)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    time_ok, time_value = _time_state(doc, "created_at")
-    bool_ok, bool_value = _bool_state(doc, "retweet")
-    checks = [is_object, time_ok, bool_ok] + [_text_ok(doc, f) for f in TEXT_FIELDS]
-    accepted = checks[0]
-    for c in checks[1:]:
-        accepted = accepted & F.coalesce(c, F.lit(False))
-    values = {f: _text(doc, f) for f in TEXT_FIELDS}
+    df = with_fields(messages, POST_FIELDS)
+    time_ok, time_value = _time_state("created_at")
+    bool_ok, bool_value = _bool_state("retweet")
+    accepted = _all([F.col("_object"), time_ok, bool_ok] + [_text_ok(f) for f in TEXT_FIELDS])
+    values = {f: F.col(f"_s_{f}") for f in TEXT_FIELDS}
     values["created_at"] = time_value
     values["retweet"] = bool_value
-    return df.select(
-        *[c for c in messages.columns],
-        *[F.when(accepted, values[f]).alias(f) for f in POST_FIELDS],
-        accepted.alias("_accepted"),
-    )
+    return _select_parsed(df, messages, values, POST_FIELDS, accepted)
 
 
 def parse_scored(messages: DataFrame) -> DataFrame:
@@ -121,29 +122,20 @@ def parse_scored(messages: DataFrame) -> DataFrame:
     holding a finite decimal number).  ``user_name``, ``tweet_body`` and
     ``tags`` may be missing or null.
     """
-    doc = F.col("_doc")
-    df = with_document(messages)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    time_ok, time_value = _time_state(doc, "created_at")
-    bool_ok, bool_value = _bool_state(doc, "retweet")
-    score_text = F.when(_type(doc, "score") == "STRING", _text(doc, "score"))
+    df = with_fields(messages, SCORED_FIELDS)
+    time_ok, time_value = _time_state("created_at")
+    bool_ok, bool_value = _bool_state("retweet")
+    score_text = F.when(_type("score") == "STRING", F.col("_s_score"))
     score_ok = F.regexp_like(score_text, F.lit(DECIMAL_TEXT))
-    required = [_text(doc, f).isNotNull() & _text_ok(doc, f) for f in ("tweet_id", "user_id")]
-    optional = [_text_ok(doc, f) for f in ("user_name", "tweet_body", "tags")]
-    checks = [is_object, time_ok & time_value.isNotNull(), bool_ok & bool_value.isNotNull(),
-              score_ok] + required + optional
-    accepted = checks[0]
-    for c in checks[1:]:
-        accepted = accepted & F.coalesce(c, F.lit(False))
-    values = {f: _text(doc, f) for f in TEXT_FIELDS}
+    required = [F.col(f"_s_{f}").isNotNull() & _text_ok(f) for f in ("tweet_id", "user_id")]
+    optional = [_text_ok(f) for f in ("user_name", "tweet_body", "tags")]
+    accepted = _all([F.col("_object"), time_ok & time_value.isNotNull(), bool_ok & bool_value.isNotNull(),
+                     score_ok] + required + optional)
+    values = {f: F.col(f"_s_{f}") for f in TEXT_FIELDS}
     values["created_at"] = time_value
     values["retweet"] = bool_value
     values["score"] = score_text.try_cast("double")
-    return df.select(
-        *[c for c in messages.columns],
-        *[F.when(accepted, values[f]).alias(f) for f in SCORED_FIELDS],
-        accepted.alias("_accepted"),
-    )
+    return _select_parsed(df, messages, values, SCORED_FIELDS, accepted)
 
 
 def accepted(parsed: DataFrame, keep=MESSAGE_META) -> DataFrame:
