@@ -115,22 +115,33 @@ def daily_summary(points: DataFrame) -> DataFrame:
     )
 
 
-def top_users(points: DataFrame, k: int = 10, salts: int = 16) -> DataFrame:
-    """For each tag, the ``k`` authors with the most points (ties by user_id).
-
-    Counts are aggregated per (tag, user) first.  The top-k then runs in two
-    steps: within (tag, salt) groups, then per tag over at most
-    ``k * salts`` candidates, so a tag with millions of authors never puts
-    them all into one window partition.  Every author can still win, so the
-    result is exact.
+def top_users(points: DataFrame, k: int = 10, salts: int = 16, by=("tag",)) -> DataFrame:
+    """For each group (default: tag), the ``k`` authors with the most points.
+
+    Ties go to the smaller user_id.  Counts are aggregated per (group, user)
+    first.  The top-k then runs in two steps: within (group, salt)
+    partitions, then per group over at most ``k * salts`` candidates, so a
+    tag with millions of authors never puts them all into one window
+    partition.  Every author can still win, so the result is exact.
     """
-    counts = points.groupBy("tag", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    by = list(by)
+    counts = points.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("user_id").asc()]
     salted = counts.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
-    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("tag", "_salt").orderBy(*order)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "_salt").orderBy(*order)))
     candidates = local.where(F.col("_r") <= k).drop("_r", "_salt")
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("tag").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select("tag", F.col("rank").cast("int").alias("rank"), "user_id", "n")
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(*by, F.col("rank").cast("int").alias("rank"), "user_id", "n")
+
+
+def author_concentration(points: DataFrame) -> DataFrame:
+    """Per tag and UTC day: points, the busiest author and the share they wrote."""
+    days = points.withColumn("day", F.to_date("time"))
+    totals = days.groupBy("tag", "day").agg(F.count(F.lit(1)).alias("n"))
+    top = top_users(days, k=1, by=("tag", "day")).select(
+        "tag", "day", F.col("user_id").alias("top_user"), F.col("n").alias("top_n"))
+    return (totals.join(top, ["tag", "day"])
+            .select("tag", "day", "n", "top_user", "top_n", (F.col("top_n") / F.col("n")).alias("share")))
 
 
 def score_quantiles(points: DataFrame, probabilities=(0.1, 0.5, 0.9), accuracy: int = 10_000) -> DataFrame:

@@ -118,6 +118,14 @@ def top_users_per_tag(spark: SparkSession, root: str, k: int = TOP_USERS) -> Dat
     return P.top_users(_points(spark, root), k)
 
 
+def author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and day: points, the busiest author, and the share of points they wrote.
+
+    A share near 1 on a busy tag points to an automated account driving it.
+    """
+    return P.author_concentration(_points(spark, root))
+
+
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per tag, exact count and approximate 10th, 50th and 90th score percentiles."""
     return P.score_quantiles(_points(spark, root))
@@ -244,6 +252,15 @@ surv AS (SELECT tag, day, count(DISTINCT tweet_id) AS surviving
 SELECT stats.tag, stats.day, rows, posts, points, posts - coalesce(surviving, 0) AS hidden
 FROM stats LEFT JOIN surv ON stats.tag = surv.tag AND stats.day = surv.day
 """
+AUTHOR_CONCENTRATION_SQL = f"""
+WITH p AS (SELECT tag, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, user_id FROM ({_PANEL_POINTS})),
+c AS (SELECT tag, day, user_id, count(*) AS k FROM p GROUP BY ALL),
+t AS (SELECT tag, day, sum(k) AS n FROM c GROUP BY ALL),
+b AS (SELECT tag, day, user_id AS top_user, k AS top_n FROM c
+      QUALIFY row_number() OVER (PARTITION BY tag, day ORDER BY k DESC, user_id ASC) = 1)
+SELECT t.tag, t.day, CAST(n AS BIGINT) AS n, top_user, top_n, top_n / n AS share
+FROM t JOIN b ON t.tag = b.tag AND t.day = b.day
+"""
 PER_PLACE_TREND_SENTIMENT_SQL = f"""
 WITH latest AS (
   SELECT woeid, trends FROM trend_snapshots WHERE trends IS NOT NULL AND len(trends) > 0
