@@ -144,6 +144,22 @@ def author_concentration(points: DataFrame) -> DataFrame:
             .select("tag", "day", "n", "top_user", "top_n", (F.col("top_n") / F.col("n")).alias("share")))
 
 
+def sentiment_swings(points: DataFrame, stop, threshold: float = 0.3) -> DataFrame:
+    """Hours whose mean score moves more than ``threshold`` from the tag's previous hour.
+
+    The hourly means are aggregated first (partially, by tag and hour); the
+    comparison window then runs over a tag's hourly rows, at most one per
+    hour of the range, so its partitions are bounded by the range, not by
+    the data volume.
+    """
+    hourly = windowed_summary(points, stop, 3600)
+    prev = Window.partitionBy("tag").orderBy("time")
+    with_prev = hourly.withColumn("previous_mean", F.lag("mean_score").over(prev))
+    change = F.col("mean_score") - F.col("previous_mean")
+    return (with_prev.where(F.abs(change) > F.lit(threshold))
+            .select("tag", "time", "n", "mean_score", "previous_mean", change.alias("change")))
+
+
 def score_quantiles(points: DataFrame, probabilities=(0.1, 0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
     """Exact point count and approximate score quantiles per tag.
 

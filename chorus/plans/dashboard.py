@@ -126,6 +126,27 @@ def author_concentration(spark: SparkSession, root: str) -> DataFrame:
     return P.author_concentration(_points(spark, root))
 
 
+def sentiment_swings(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose mean sentiment moves more than 0.3 from the tag's previous hour with points."""
+    return P.sentiment_swings(_points(spark, root), STOP)
+
+
+def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Stored tags that differ from a fetched trend name only by case or surrounding spaces.
+
+    Points under such a tag miss the dashboard's exact tag filters.  Trend
+    names are few (distinct names of the snapshots), so the join is between
+    two small aggregated tables.
+    """
+    names = (inputs.trend_snapshots(spark, root).where(F.col("trends").isNotNull())
+             .select(F.explode("trends.name").alias("trend_name")).where(F.col("trend_name").isNotNull())
+             .distinct().withColumn("_norm", F.lower(F.trim("trend_name"))))
+    tags = (inputs.sentiment_points(spark, root).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("_norm", F.lower(F.trim("tag"))))
+    return (tags.join(names, "_norm").where(F.col("tag") != F.col("trend_name"))
+            .select("tag", "trend_name", "n"))
+
+
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per tag, exact count and approximate 10th, 50th and 90th score percentiles."""
     return P.score_quantiles(_points(spark, root))
@@ -261,6 +282,21 @@ b AS (SELECT tag, day, user_id AS top_user, k AS top_n FROM c
 SELECT t.tag, t.day, CAST(n AS BIGINT) AS n, top_user, top_n, top_n / n AS share
 FROM t JOIN b ON t.tag = b.tag AND t.day = b.day
 """
+SENTIMENT_SWINGS_SQL = f"""
+WITH h AS (SELECT tag, {_window_end_sql(3600)} AS time, count(*) AS n, avg(score) AS mean_score
+           FROM ({_PANEL_POINTS}) GROUP BY ALL),
+l AS (SELECT *, lag(mean_score) OVER (PARTITION BY tag ORDER BY time) AS previous_mean FROM h)
+SELECT tag, time, n, mean_score, previous_mean, mean_score - previous_mean AS change
+FROM l WHERE abs(mean_score - previous_mean) > 0.3
+"""
+TAG_SPELLING_VARIANTS_SQL = """
+WITH names AS (SELECT DISTINCT u.name AS trend_name
+               FROM (SELECT unnest(trends) AS u FROM trend_snapshots WHERE trends IS NOT NULL)
+               WHERE u.name IS NOT NULL),
+tags AS (SELECT tag, count(*) AS n FROM sentiment_points GROUP BY tag)
+SELECT tag, trend_name, n FROM tags JOIN names ON lower(trim(tag)) = lower(trim(trend_name))
+WHERE tag != trend_name
+"""
 PER_PLACE_TREND_SENTIMENT_SQL = f"""
 WITH latest AS (
   SELECT woeid, trends FROM trend_snapshots WHERE trends IS NOT NULL AND len(trends) > 0
