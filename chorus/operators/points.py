@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 MEASUREMENT = "sentiment"
 POINT_KEY = ("measurement", "tag", "time")
-_POINT_REST = ("tweet_id", "user_id", "score", "retweet", "day", "batch_id")
 
 
 def drop_untagged(df: DataFrame, column: str = "tags") -> DataFrame:

@@ -9,7 +9,6 @@ is resolved when it is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
 from chorus.operators.points import drop_untagged, to_points
