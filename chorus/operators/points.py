@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 MEASUREMENT = "sentiment"
 POINT_KEY = ("measurement", "tag", "time")
+# Columns the panels read besides the key: the rest of a point is dropped
+# before the upsert's shuffle.
+PANEL_COLUMNS = ("tweet_id", "user_id", "score", "retweet")
 
 
 def drop_untagged(df: DataFrame, column: str = "tags") -> DataFrame:
@@ -42,18 +45,18 @@ def to_points(df: DataFrame, measurement: str = MEASUREMENT, keep=()) -> DataFra
     )
 
 
-def _survivor_order(df: DataFrame, by_tweet: bool) -> list[Column]:
+def _survivor_order(df: DataFrame, by_tweet: bool) -> list[tuple[str, Column]]:
     """Ordering of competing rows under one key, most important first."""
     order = []
     if not by_tweet:
-        order += [F.length("tweet_id"), F.col("tweet_id")]
+        order += [("_len", F.length("tweet_id")), ("tweet_id", F.col("tweet_id"))]
     if "batch_id" in df.columns:
-        order.append(F.col("batch_id"))
-    order.append(F.col("score"))
+        order.append(("batch_id", F.col("batch_id")))
+    order.append(("score", F.col("score")))
     return order
 
 
-def latest_points(df: DataFrame, by_tweet: bool = False) -> DataFrame:
+def latest_points(df: DataFrame, by_tweet: bool = False, carry=None) -> DataFrame:
     """Resolve the upsert: one surviving row per key.
 
     The key is ``(measurement, tag, time)``, or with ``by_tweet`` also
@@ -62,15 +65,20 @@ def latest_points(df: DataFrame, by_tweet: bool = False) -> DataFrame:
     the greatest ``batch_id``, then the greatest score, null lowest; the
     remaining columns break any further tie, so the result is deterministic.
     The ``max`` of a struct aggregates partially on the map side, so a burst of
-    points sharing one key is reduced before it is shuffled.
+    points sharing one key is reduced before it is shuffled.  ``carry`` names
+    the non-key columns to return (default: all); the shuffled struct holds
+    only those and the ordering, each once.
     """
     key = list(POINT_KEY) + (["tweet_id"] if by_tweet else [])
     order = _survivor_order(df, by_tweet)
     rest = [c for c in df.columns if c not in key]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in rest]
+    wanted = rest if carry is None else [c for c in rest if c in carry]
+    ordered = [name for name, _ in order]
+    fields = [expr.alias(name) for name, expr in order]
+    fields += [F.col(c).alias(c) for c in wanted if c not in ordered]
     best = df.groupBy(*key).agg(F.max(F.struct(*fields)).alias("_best"))
-    return best.select(*[F.col(c) for c in key], *[F.col("_best")[c].alias(c) for c in rest]).select(
-        *df.columns)
+    return best.select(*[F.col(c) for c in key], *[F.col("_best")[c].alias(c) for c in wanted]).select(
+        *[c for c in df.columns if c in key or c in wanted])
 
 
 def _ts(value: str | datetime) -> Column:
@@ -112,7 +120,7 @@ def panel_points(points: DataFrame, start, stop, measurement: str = MEASUREMENT,
     df = time_range(filter_measurement(points, measurement), start, stop)
     if tags is not None:
         df = filter_tags(df, tags)
-    return latest_points(df, by_tweet).where(F.col("score").isNotNull())
+    return latest_points(df, by_tweet, carry=PANEL_COLUMNS).where(F.col("score").isNotNull())
 
 
 def select_field(df: DataFrame, field: str = "score") -> DataFrame:
