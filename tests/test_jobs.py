@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
 from chorus.plans import consumer, loader, producer, statuses
 from chorus.plans.loader import POINT_OUT
 from chorus.schemas import POINT, POST_FIELDS
+from chorus.session import run_dir
 from chorus.sources.tables import table_path
 from chorus.streaming.jobs import read_scored_text
 
@@ -20,7 +19,7 @@ def same_multiset(a, b):
 
 
 def test_producer_job_writes_the_posts(spark, sf001):
-    out = tempfile.mkdtemp(prefix="chorus-posts-") + "/posts"
+    out = run_dir(spark, "test-posts") + "/posts"
     keywords = producer.run_ingest_job(spark, table_path(sf001, "statuses"), table_path(sf001, "trend_snapshots"), out)
     assert len(keywords) == 5
     written = spark.read.parquet(out)
@@ -32,7 +31,7 @@ def test_producer_job_writes_the_posts(spark, sf001):
 
 
 def test_consumer_job_writes_scored_json_and_rejects(spark, sf001):
-    base = tempfile.mkdtemp(prefix="chorus-enrich-")
+    base = run_dir(spark, "test-enrich")
     consumer.run_enrich_job(spark, table_path(sf001, "post_messages"), table_path(sf001, "lexicon"),
                             table_path(sf001, "modifiers"), f"{base}/scored", f"{base}/rejects")
     same_multiset(read_scored_text(spark, f"{base}/scored"), consumer.enrich_post_messages(spark, sf001))
@@ -43,7 +42,7 @@ def test_consumer_job_writes_scored_json_and_rejects(spark, sf001):
 
 
 def test_loader_job_rerun_replaces_its_batch(spark, sf001):
-    base = tempfile.mkdtemp(prefix="chorus-load-")
+    base = run_dir(spark, "test-load")
     for _ in range(2):
         loader.run_load_job(spark, table_path(sf001, "scored_messages"), f"{base}/points", f"{base}/rejects", 7)
     stored = spark.read.schema(POINT).parquet(f"{base}/points")
@@ -52,7 +51,7 @@ def test_loader_job_rerun_replaces_its_batch(spark, sf001):
 
 
 def test_status_validation_job_splits_usable_and_quarantined(spark, sf001):
-    q = tempfile.mkdtemp(prefix="chorus-validate-") + "/quarantine"
+    q = run_dir(spark, "test-validate") + "/quarantine"
     usable = statuses.run_validate_statuses(spark, table_path(sf001, "statuses"), q)
     checked = statuses.validate_statuses(spark, sf001)
     assert usable.count() == checked.where(F.col("reason").isNull()).count()

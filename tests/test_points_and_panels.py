@@ -4,14 +4,13 @@ and the live panels over the same posts delivered late and out of order."""
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import panels as P
 from chorus.operators.points import latest_points, panel_points, to_points
 from chorus.schemas import POINT
+from chorus.session import run_dir
 from chorus.streaming import jobs, live
 
 START = "2022-04-01 16:00:00"
@@ -87,7 +86,7 @@ def _same(got, expected, cols):
 
 
 def test_live_panels_equal_batch_after_late_and_restarted_delivery(spark):
-    base = tempfile.mkdtemp(prefix="chorus-live-")
+    base = run_dir(spark, "test-live")
     source, windows, ck = f"{base}/source", f"{base}/windows", f"{base}/ck"
     deliveries = [({"12", "13", "14", "15"}, 1), ({"10", "11"}, 2), ({"9"}, 3)]
     for ids, batch in deliveries:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
@@ -12,6 +10,7 @@ from chorus.operators.sentiment import Scorer
 from chorus.plans import consumer, inputs, loader, producer, streams
 from chorus.plans.loader import POINT_OUT
 from chorus.schemas import MESSAGE, POINT
+from chorus.session import run_dir
 from chorus.streaming import jobs
 
 
@@ -21,7 +20,7 @@ def same_multiset(a, b):
 
 
 def test_load_stream_survives_a_stop(spark, sf001):
-    base = tempfile.mkdtemp(prefix="chorus-load-")
+    base = run_dir(spark, "test-load")
     source = f"{base}/source"
     inputs.scored_messages(spark, sf001).repartitionByRange(3, "timestamp", "partition", "offset") \
         .write.parquet(source)
