@@ -9,7 +9,7 @@ from chorus.operators.points import to_points
 from chorus.operators.sentiment import Scorer
 from chorus.plans import consumer, inputs, loader, producer, streams
 from chorus.plans.loader import POINT_OUT
-from chorus.schemas import MESSAGE, POINT
+from chorus.schemas import MESSAGE, POINT, STATUS
 from chorus.session import run_dir
 from chorus.streaming import jobs
 
@@ -59,3 +59,18 @@ def test_rejected_and_accepted_cover_every_message(spark, sf001):
     parsed = M.parse_posts(inputs.post_messages(spark, sf001))
     total = inputs.post_messages(spark, sf001).count()
     assert M.accepted(parsed).count() + M.rejected(parsed).count() == total
+
+
+def test_ingest_stream_survives_a_stop(spark, sf001):
+    base = run_dir(spark, "test-ingest")
+    source = f"{base}/source"
+    inputs.statuses(spark, sf001).repartitionByRange(3, "created_at", "id_str").write.parquet(source)
+    keywords = producer.place_keywords(spark, f"{sf001}/trend_snapshots.parquet")
+
+    def run(trigger):
+        stream = spark.readStream.schema(STATUS).option("maxFilesPerTrigger", "1").parquet(source)
+        return jobs.ingest_stream(spark, stream, keywords, f"{base}/posts", f"{base}/ck", trigger)
+
+    jobs.stop_after_batches(run("1 second"), batches=1)
+    jobs.run_to_end(run(None))
+    same_multiset(jobs.read_post_folder(spark, f"{base}/posts"), producer.ingest_trending_posts(spark, sf001))
