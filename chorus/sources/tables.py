@@ -60,9 +60,19 @@ def read_modifiers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODIFIERS).parquet(path)
 
 
-def read_points(spark: SparkSession, path: str, stream: bool = False, **options: str) -> DataFrame:
-    """The point store (a Parquet table, possibly partitioned by day and batch)."""
-    return _reader(spark, stream).schema(POINT).options(**options).parquet(path)
+def read_points(spark: SparkSession, path: str, stream: bool = False, start=None, stop=None,
+                **options: str) -> DataFrame:
+    """The point store (a Parquet table, possibly partitioned by day and batch).
+
+    With ``start`` and ``stop`` only points in ``[start, stop)`` are read; the
+    matching ``day`` range prunes partitions outside it.
+    """
+    df = _reader(spark, stream).schema(POINT).options(**options).parquet(path)
+    if start is not None and stop is not None:
+        from chorus.operators.points import time_range
+
+        df = time_range(df, start, stop)
+    return df
 
 
 def write_points(df: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -78,6 +88,13 @@ def write_points(df: DataFrame, path: str, batch_id: int | None = None) -> None:
      .partitionBy("day", "batch_id").parquet(path))
 
 
+def write_posts(posts: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
+    """Publish flat posts as indented UTF-8 JSON messages to the raw post topic."""
+    from chorus.operators.messages import encode_posts
+
+    write_messages(encode_posts(posts).withColumn("topic", F.lit("twitter")), target, fmt, **options)
+
+
 def write_messages(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
     """Write message values to a topic folder (or a Kafka topic with ``fmt="kafka"``)."""
     if fmt == "kafka":

@@ -56,3 +56,22 @@ def test_status_validation_job_splits_usable_and_quarantined(spark, sf001):
     checked = statuses.validate_statuses(spark, sf001)
     assert usable.count() == checked.where(F.col("reason").isNull()).count()
     assert spark.read.parquet(q).count() == checked.where(F.col("reason").isNotNull()).count()
+
+
+def test_ranged_read_prunes_day_partitions(spark, sf001):
+    import contextlib
+    import io
+
+    from chorus.sources.tables import read_points, write_points
+
+    store = run_dir(spark, "test-store") + "/points"
+    write_points(loader.load_scored_points(spark, sf001), store, 1)
+    week = read_points(spark, store, start="2026-03-09 00:00:00", stop="2026-03-16 00:00:00")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        week.explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
+    days = {r.day.isoformat() for r in week.select("day").distinct().collect()}
+    assert days and min(days) >= "2026-03-09" and max(days) <= "2026-03-16"
+    times = week.agg(F.min("time").alias("a"), F.max("time").alias("b")).first()
+    assert times.a.isoformat() >= "2026-03-09" and times.b.isoformat() < "2026-03-16"
