@@ -178,12 +178,13 @@ def encode_scored(df: DataFrame) -> DataFrame:
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct value: its first delivery and how often it came.
 
-    Grouping by the value bytes aggregates partially, so a value redelivered
-    many times is reduced on the map side.
+    Values are grouped by their SHA-256 digest, so the shuffle carries 32
+    bytes per message instead of the whole document, and partial
+    aggregation reduces a value redelivered many times on the map side.
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (messages.where(F.col("value").isNotNull())
-            .groupBy("value")
+            .groupBy(F.sha2(F.col("value"), 256).alias("_digest"))
             .agg(first.alias("_f"), F.count(F.lit(1)).alias("deliveries"))
             .select(F.col("_f.partition").alias("partition"), F.col("_f.offset").alias("offset"),
                     F.col("_f.timestamp").alias("first_seen"), "deliveries"))

@@ -1,7 +1,9 @@
 """Queries over raw statuses: flattening, flags, cleaning, scoring, matching.
 
-Per-status reports work on distinct statuses (a redelivered status is an
-identical copy, so keeping any one of them is exact).
+Per-status reports return one row per distinct status.  A redelivered
+status is an identical copy, so each report computes its (narrow) result per
+row and then keeps one row per ``id_str``: the shuffle that removes the
+copies carries an id and a flag or a score, never the whole status.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from chorus.plans.params import FIRST_POSTS, KEYWORDS
 
 
 def distinct_statuses(df: DataFrame) -> DataFrame:
-    """One row per id_str."""
+    """One row per id_str (copies are identical, so any one is kept)."""
     return df.dropDuplicates(["id_str"])
 
 
@@ -41,75 +43,76 @@ def flatten_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_retweets(spark: SparkSession, root: str) -> DataFrame:
     """The producer's retweet flag: the short text starts with "R"."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.select("id_str", retweet_flag("text").alias("retweet"))
+    df = inputs.statuses(spark, root)
+    return distinct_statuses(df.select("id_str", retweet_flag("text").alias("retweet")))
 
 
 def flag_retweets_strict(spark: SparkSession, root: str) -> DataFrame:
     """The strict retweet flag: the short text starts with "RT @"."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.select("id_str", retweet_flag("text", strict=True).alias("retweet"))
+    df = inputs.statuses(spark, root)
+    return distinct_statuses(df.select("id_str", retweet_flag("text", strict=True).alias("retweet")))
 
 
 def clean_post_text(spark: SparkSession, root: str) -> DataFrame:
     """Each status's full text after the consumer's cleaning."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.select("id_str", clean_expr(full_text()).alias("clean_text"))
+    df = inputs.statuses(spark, root)
+    return distinct_statuses(df.select("id_str", clean_expr(full_text()).alias("clean_text")))
 
 
 def score_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Each status's sentiment: the scorer applied to its cleaned full text."""
-    df = distinct_statuses(inputs.statuses(spark, root))
+    df = inputs.statuses(spark, root)
     cleaned = df.select("id_str", clean_expr(full_text()).alias("clean_text"))
     scored = score_op(cleaned, inputs.lexicon(spark, root), inputs.modifiers(spark, root),
                       column="clean_text")
-    return scored.select("id_str", "score")
+    return distinct_statuses(scored.select("id_str", "score"))
 
 
 def track_keyword_statuses(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """Statuses the service's track filter lets through (any language)."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.where(tracks(full_text(), keywords)).select("id_str")
+    df = inputs.statuses(spark, root)
+    return df.where(tracks(full_text(), keywords)).select("id_str").distinct()
 
 
 def tag_first_keyword(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """Each status's highest-ranked keyword under the regex rule."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.select("id_str", tag_first(_hay(), keywords, regex=True).alias("tags"))
+    df = inputs.statuses(spark, root)
+    return distinct_statuses(df.select("id_str", tag_first(_hay(), keywords, regex=True).alias("tags")))
 
 
 def tag_first_keyword_literal(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """Each status's highest-ranked keyword found as plain text."""
-    df = distinct_statuses(inputs.statuses(spark, root))
-    return df.select("id_str", tag_first(_hay(), keywords, regex=False).alias("tags"))
+    df = inputs.statuses(spark, root)
+    return distinct_statuses(df.select("id_str", tag_first(_hay(), keywords, regex=False).alias("tags")))
 
 
 def tag_all_keywords(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """One row per status and matching keyword, with the keyword's rank."""
-    df = distinct_statuses(inputs.statuses(spark, root))
+    df = inputs.statuses(spark, root)
     m = df.select("id_str", F.explode(tag_all(_hay(), keywords, regex=True)).alias("_m"))
-    return m.select("id_str", F.col("_m.keyword").alias("keyword"), F.col("_m.rank").alias("rank"))
+    return m.select("id_str", F.col("_m.keyword").alias("keyword"), F.col("_m.rank").alias("rank")).distinct()
 
 
 def tracked_but_untagged(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """English statuses the track filter keeps but the tagger leaves untagged."""
-    df = ingest.filter_language(distinct_statuses(inputs.statuses(spark, root)))
+    df = ingest.filter_language(inputs.statuses(spark, root))
     body = full_text()
     kept = df.where(tracks(body, keywords) & tag_first(_hay(), keywords, regex=True).isNull())
-    return kept.select("id_str", body.alias("full_text"))
+    return distinct_statuses(kept.select("id_str", body.alias("full_text")))
 
 
 def multi_tag_sentiment(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """Hourly count and mean sentiment per keyword when every match tags a post."""
-    df = ingest.filter_language(distinct_statuses(inputs.statuses(spark, root)))
+    df = ingest.filter_language(inputs.statuses(spark, root))
     df = df.where(F.col("created_at").isNotNull())
-    tagged = df.select("created_at", clean_expr(full_text()).alias("clean_text"),
+    tagged = df.select("id_str", "created_at", clean_expr(full_text()).alias("clean_text"),
                        tag_all(_hay(), keywords, regex=True).alias("_tags"))
     # A score is null exactly when the text is, so that filter runs before scoring.
     tagged = tagged.where((F.size("_tags") > 0) & F.col("clean_text").isNotNull())
     scored = score_op(tagged, inputs.lexicon(spark, root), inputs.modifiers(spark, root),
                       column="clean_text")
-    per_keyword = scored.select("created_at", "score", F.explode("_tags").alias("_m"))
+    once = distinct_statuses(scored.select("id_str", "created_at", "score", "_tags"))
+    per_keyword = once.select("created_at", "score", F.explode("_tags").alias("_m"))
     return (per_keyword.groupBy(F.col("_m.keyword").alias("keyword"),
                            window_start(F.col("created_at"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score")))
@@ -117,15 +120,16 @@ def multi_tag_sentiment(spark: SparkSession, root: str, keywords=KEYWORDS) -> Da
 
 def take_first_posts(spark: SparkSession, root: str, n: int = FIRST_POSTS) -> DataFrame:
     """The earliest ``n`` English statuses, tagged or not, ranked from 1."""
-    df = ingest.filter_language(distinct_statuses(inputs.statuses(spark, root)))
-    top = ingest.first_posts(df.select("id_str", "created_at"), n)
+    df = ingest.filter_language(inputs.statuses(spark, root))
+    top = ingest.first_posts(distinct_statuses(df.select("id_str", "created_at")), n)
     return top.select(F.col("rank").cast("int").alias("rank"), "id_str", "created_at")
 
 
 def language_mix(spark: SparkSession, root: str) -> DataFrame:
     """Daily statuses per language and whether the English filter keeps them."""
-    df = distinct_statuses(inputs.statuses(spark, root)).where(F.col("created_at").isNotNull())
-    counts = df.groupBy(F.to_date("created_at").alias("day"), "lang").agg(F.count(F.lit(1)).alias("n"))
+    df = inputs.statuses(spark, root).where(F.col("created_at").isNotNull())
+    once = distinct_statuses(df.select("id_str", F.to_date("created_at").alias("day"), "lang"))
+    counts = once.groupBy("day", "lang").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("kept", F.coalesce(F.col("lang") == "en", F.lit(False)))
 
 
