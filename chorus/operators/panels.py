@@ -63,8 +63,9 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
 
     Without ``bounds`` the bins span each tag's observed minimum to maximum;
     a tag whose scores are all equal has everything in bin 1.  The per-tag
-    bounds are one row per tag, joined back by broadcast: callers pass a
-    chosen list of tags, which bounds that side.
+    bounds are one row per tag; adaptive execution broadcasts them back to
+    the points once their measured size is under the broadcast threshold,
+    and shuffles both sides otherwise.
     """
     if bounds is not None:
         lo0, hi0 = float(bounds[0]), float(bounds[1])
@@ -80,7 +81,7 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
             "n")
     stats = points.groupBy("tag").agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
     stats = stats.withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(float(bins)))
-    joined = points.select("tag", "score").join(F.broadcast(stats), "tag")
+    joined = points.select("tag", "score").join(stats, "tag")
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), F.lit(1) + F.floor((F.col("score") - F.col("_lo0")) / F.col("_w"))))
     counts = (joined.select("tag", b.cast("long").alias("bin"), "_lo0", "_w")
