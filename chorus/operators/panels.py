@@ -62,10 +62,8 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
     """Counts of scores per tag in ``bins`` equal bins.
 
     Without ``bounds`` the bins span each tag's observed minimum to maximum;
-    a tag whose scores are all equal has everything in bin 1.  The per-tag
-    bounds are one row per tag; adaptive execution broadcasts them back to
-    the points once their measured size is under the broadcast threshold,
-    and shuffles both sides otherwise.
+    a tag whose scores are all equal has everything in bin 1.  Either way the
+    points are read once.
     """
     if bounds is not None:
         lo0, hi0 = float(bounds[0]), float(bounds[1])
@@ -79,13 +77,17 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
             (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
             (F.lit(lo0) + F.col("bin") * F.lit(width)).alias("hi"),
             "n")
-    stats = points.groupBy("tag").agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
-    stats = stats.withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(float(bins)))
-    joined = points.select("tag", "score").join(stats, "tag")
+    # One pass: count points per (tag, score value) first.  Scores carry four
+    # decimals, so a tag has at most 20,001 values however many points it has,
+    # and its range can come from a window over that small table.
+    values = points.groupBy("tag", "score").agg(F.count(F.lit(1)).alias("_c"))
+    per_tag = Window.partitionBy("tag")
+    ranged = (values.withColumn("_lo0", F.min("score").over(per_tag))
+              .withColumn("_w", (F.max("score").over(per_tag) - F.col("_lo0")) / F.lit(float(bins))))
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), F.lit(1) + F.floor((F.col("score") - F.col("_lo0")) / F.col("_w"))))
-    counts = (joined.select("tag", b.cast("long").alias("bin"), "_lo0", "_w")
-              .groupBy("tag", "bin", "_lo0", "_w").agg(F.count(F.lit(1)).alias("n")))
+    counts = (ranged.select("tag", b.cast("long").alias("bin"), "_lo0", "_w", "_c")
+              .groupBy("tag", "bin", "_lo0", "_w").agg(F.sum("_c").alias("n")))
     return counts.select(
         "tag", "bin",
         (F.col("_lo0") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
@@ -136,13 +138,20 @@ def top_users(points: DataFrame, k: int = 10, salts: int = 16, by=("tag",)) -> D
 
 
 def author_concentration(points: DataFrame) -> DataFrame:
-    """Per tag and UTC day: points, the busiest author and the share they wrote."""
-    days = points.withColumn("day", F.to_date("time"))
-    totals = days.groupBy("tag", "day").agg(F.count(F.lit(1)).alias("n"))
-    top = top_users(days, k=1, by=("tag", "day")).select(
-        "tag", "day", F.col("user_id").alias("top_user"), F.col("n").alias("top_n"))
-    return (totals.join(top, ["tag", "day"])
-            .select("tag", "day", "n", "top_user", "top_n", (F.col("top_n") / F.col("n")).alias("share")))
+    """Per tag and UTC day: points, the busiest author and the share they wrote.
+
+    Counts per (tag, day, author) are aggregated first; one more aggregation
+    per (tag, day) then sums them and keeps the smallest ``(-n, user_id)``,
+    which is the busiest author with ties to the smaller id.  Both steps
+    aggregate partially, so no join and no window is needed.
+    """
+    counts = (points.groupBy("tag", F.to_date("time").alias("day"), "user_id")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    per_day = counts.groupBy("tag", "day").agg(
+        F.sum("_n").alias("n"), F.min(F.struct((-F.col("_n")).alias("_neg"), "user_id")).alias("_best"))
+    return per_day.select("tag", "day", "n", F.col("_best.user_id").alias("top_user"),
+                          (-F.col("_best._neg")).alias("top_n"),
+                          ((-F.col("_best._neg")) / F.col("n")).alias("share"))
 
 
 def sentiment_swings(points: DataFrame, stop, threshold: float = 0.3) -> DataFrame:
