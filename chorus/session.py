@@ -35,6 +35,17 @@ def build_session(master: str | None = None, app_name: str = "chorus", **conf: s
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC, the zone every table's times are in.
+
+    Range literals, day partitions and window alignment all read times as
+    UTC; a session left in another zone would shift them.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.schemas import LEXICON, MESSAGE, MODIFIERS, POINT, STATUS, TREND_SNAPSHOT
+from chorus.session import ensure_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def _reader(spark: SparkSession, stream: bool):
+    ensure_utc(spark)
     return spark.readStream if stream else spark.read
 
 
@@ -32,7 +34,7 @@ def read_statuses(spark: SparkSession, path: str, stream: bool = False, fmt: str
 
 def read_trends(spark: SparkSession, path: str, woeid: int | None = None) -> DataFrame:
     """Trend snapshots, optionally for one place (the filter reaches the scan)."""
-    df = spark.read.schema(TREND_SNAPSHOT).parquet(path)
+    df = _reader(spark, False).schema(TREND_SNAPSHOT).parquet(path)
     return df if woeid is None else df.where(F.col("woeid") == woeid)
 
 
@@ -52,12 +54,12 @@ def read_messages(spark: SparkSession, path: str | None = None, stream: bool = F
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """The word-valence table."""
-    return spark.read.schema(LEXICON).parquet(path)
+    return _reader(spark, False).schema(LEXICON).parquet(path)
 
 
 def read_modifiers(spark: SparkSession, path: str) -> DataFrame:
     """The degree and negation word table."""
-    return spark.read.schema(MODIFIERS).parquet(path)
+    return _reader(spark, False).schema(MODIFIERS).parquet(path)
 
 
 def read_points(spark: SparkSession, path: str, stream: bool = False, start=None, stop=None,
