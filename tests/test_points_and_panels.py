@@ -108,3 +108,17 @@ def test_live_panels_equal_batch_on_the_point_table(spark, sf001):
              (streams.live_score_histograms, dashboard.score_histogram_panel, ["tag", "bin", "lo", "hi", "n"])]
     for live_query, batch_query, cols in pairs:
         _same(live_query(spark, sf001), batch_query(spark, sf001), cols)
+
+
+def test_compacted_window_table_reads_the_same(spark):
+    base = run_dir(spark, "test-compact")
+    source, windows, ck = f"{base}/source", f"{base}/windows", f"{base}/ck"
+    for ids, batch in [({"12", "13"}, 1), ({"9", "10", "11", "14", "15"}, 2)]:
+        points(spark, ids, batch).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(POINT).parquet(source)
+        jobs.run_to_end(live.live_windows(spark, stream, windows, ck, START, STOP, trigger=None))
+    live.compact(spark, windows, f"{base}/compacted")
+    before = live.read_windows(spark, windows).collect()
+    after = live.read_windows(spark, f"{base}/compacted").collect()
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+    assert spark.read.parquet(f"{base}/compacted").select("_epoch").distinct().count() == 1
