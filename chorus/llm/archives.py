@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.shared import stored
+from chorus.llm.shared import in_small_batches, stored
 
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 RESPONSE, REVISIT = "response", "revisit"
@@ -126,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     empty.  A task that is repeated writes a new package, and only the paths of
     finished tasks are returned.
     """
-    pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
+    pages = in_small_batches(pages).select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
     pages = pages.withColumn("sha", F.sha1("payload"))
     shared = (pages.where(F.octet_length("payload") >= min_bytes).groupBy(F.col("sha").alias("of"))
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.shared import stored
+from chorus.llm.shared import in_small_batches, stored
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -90,7 +90,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
     A second look at the same texts tells how often each bit is right for
     each language, which weighs its loss.
     """
-    labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    labelled = in_small_batches(labelled).where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:

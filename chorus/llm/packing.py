@@ -10,48 +10,77 @@ document finds its place from its rank among those of its length.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from chorus.llm.shared import stored
+from chorus.llm.shared import in_small_batches, stored
 
-# White space that the tokenizer drops and never joins across.
-GAPS = re.compile(r"[ \n\r\t]+")
-# Words whose ids a worker remembers, and characters that it tokenizes at a time.
-REMEMBERED_WORDS = 400_000
+# How the tokenizer cuts a lower-cased word into parts that it encodes one by one.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words, and parts of words, whose ids a worker remembers; twice as many for a while.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 100_000, 200_000
+# White space for str.split but not for the tokenizer, and the start of its special tokens.
+EXCEPTIONS = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 PIECES = "array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>"
 
 
+class Remembered:
+    """Ids by text.  When ``size`` entries are new, those not asked for since the last time go."""
+
+    def __init__(self, size: int):
+        self.size, self.ids, self.older = size, {}, {}
+
+    def missing(self, texts: set[str]) -> list[str]:
+        """The texts without ids; those from before that are asked for again stay."""
+        if len(self.ids) > self.size:
+            self.ids, self.older = {}, self.ids
+        wanted = texts.difference(self.ids)
+        self.ids.update((text, self.older[text]) for text in wanted if text in self.older)
+        return [text for text in wanted if text not in self.older]
+
+    def joined(self, texts: Iterable[str]) -> bytes:
+        return b"".join(map(self.ids.__getitem__, texts))
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that treats each word on its own.
+    """Token ids of whole texts from a lower-casing BPE tokenizer whose words end in marked tokens.
 
-    Ids are little-endian unsigned 32-bit integers.  Each distinct word is
-    encoded once and then looked up.
+    Ids are little-endian unsigned 32-bit integers.  Words and their parts are
+    encoded once and then looked up; new parts are encoded together, and the
+    marked tokens tell where each one ends.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.words, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_PARTS)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __call__(self, text: str) -> bytes:
-        words = GAPS.split(text)
-        missing = list(set(words).difference(self.known))
-        if missing:
-            if len(self.known) + len(missing) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-                missing = list(set(words) - {""})
-            for word, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if any(x in text for x in EXCEPTIONS):
+            return self.encode(text).tobytes()
+        words = text.split()
+        if new := self.words.missing(set(words)):
+            cut = [PARTS.findall(word.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", word))))
+                   for word in new]
+            if parts := self.parts.missing(set(chain.from_iterable(cut))):
+                ids = self.encode(" ".join(parts))
+                data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+                self.parts.ids.update(zip(parts, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+            self.words.ids.update((word, self.parts.joined(of)) for word, of in zip(new, cut))
+        return self.words.joined(words)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1,
@@ -73,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
             yield pd.Series(out)
 
     pieces = F.pandas_udf(cut, PIECES)
-    return (docs.select(F.col(doc_id).alias("doc_id"), pieces(F.col(text)).alias("pieces"))
+    return (in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), pieces(F.col(text)).alias("pieces"))
             .select("doc_id", F.inline("pieces")))
 
 

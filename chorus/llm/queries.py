@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm import archives, exact, html, language, lines, mixing, packing, simhash, topk, urls
+from chorus.llm.shared import in_small_batches
 from chorus.session import run_dir
 from chorus.sources.tables import table_path
 
@@ -97,5 +98,5 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    return (pages(spark, root).select("page_id", "url", html.main_text_column("html").alias("text"))
+    return (in_small_batches(pages(spark, root)).select("page_id", "url", html.main_text_column("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -24,6 +24,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python workers few rows at a time.
+
+    Whole texts are long; Spark's default of 10,000 rows a batch would take
+    hundreds of megabytes in every worker.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in a text; 0 for null."""
     text = F.col(text) if isinstance(text, str) else text

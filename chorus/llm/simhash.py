@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.components import components
-from chorus.llm.shared import stored
+from chorus.llm.shared import in_small_batches, stored
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
@@ -151,7 +151,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     texts have fingerprint 0 and are linked like any other.  ``fingerprint``
     is 16 hexadecimal digits.
     """
-    hashed = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle).alias("fingerprint")))
+    hashed = stored(in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle).alias("fingerprint")))
     classes = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     roots = components(near_links(classes.select("fingerprint"), radius))
     rooted = (classes.join(roots, classes.fingerprint == roots.node, "left")
