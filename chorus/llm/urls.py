@@ -105,18 +105,14 @@ def path_of(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:
+def candidate_keys(host: str, path: str, lengths: Sequence[int]) -> list[str]:
     """Keys of all rules that could fit: the host's suffixes by label with the path's starts of the given lengths.
 
     Longest first, so the first listed one is the rule that wins.
     """
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths]),
-                      lambda start: start.isNotNull())
-    keys = F.array_distinct(F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p)))))
-    return F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
+    labels = host.split(".")
+    hosts = [".".join(labels[k:]) for k in range(len(labels))]
+    return sorted({h + path[:n] for h in hosts for n in lengths if n <= len(path)}, key=lambda key: (-len(key), key))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -130,18 +126,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     parsed = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     if not rules:
         return parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(ALLOW)})
-    candidates = candidate_keys(F.col("host"), F.col("path"), lengths)
-    universe = parsed.select(F.explode(candidates).alias("key")).distinct()
+
+    @F.pandas_udf("array<string>")
+    def asked(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([candidate_keys(h, p, lengths) for h, p in zip(hosts, paths)], dtype=object)
+
+    universe = parsed.select(F.explode(asked("host", "path")).alias("key")).distinct()
     size = universe.count()
     cascades = {action: build_cascade([k for k, v in listed.items() if v == action], universe, size)
                 for action in (BLOCK, ALLOW)}
 
     @F.pandas_udf("rule string, verdict string")
-    def judge(keys: pd.Series) -> pd.DataFrame:
-        found = [next(((key, action) for key in row for action, cascade in cascades.items() if key in cascade),
-                      (None, ALLOW)) for row in keys]
+    def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        found = [next(((key, action) for key in candidate_keys(h, p, lengths)
+                       for action, cascade in cascades.items() if key in cascade), (None, ALLOW))
+                 for h, p in zip(hosts, paths)]
         return pd.DataFrame(found, columns=["rule", "verdict"])
 
     others = [c for c in parsed.columns if c not in ("rule", "verdict")]
-    return (parsed.select(*others, judge(candidates).alias("judged"))
+    return (parsed.select(*others, judge("host", "path").alias("judged"))
             .select(*others, "judged.rule", "judged.verdict"))
