@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from chorus.llm.shared import stored, word_count
 
+# A source may hold a third of all documents, so its rows are joined in so many parts.
+PARTS = 64
 # The top 12 bits of a document's draw split each source into up to 4,096 slots.
 SLOT_SHIFT = 52
 
@@ -96,7 +98,9 @@ def mix_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sour
 def _counted(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Rows of (source, draw, ...) with their source's columns and ``copies``."""
     once_more = F.coalesce((F.col("goal") > 0) & (F.col("draw") <= F.col("cut")), F.lit(False))
-    return (rows.join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
+    cuts = cuts.withColumnRenamed("source", "of").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.pmod("draw", F.lit(PARTS)) == F.col("part"))
+    return (rows.join(cuts, same, "left")
             .withColumn("copies", F.col("whole") + once_more.cast("long")))
 
 
