@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from unicodedata import normalize
 
@@ -27,7 +28,7 @@ from chorus.llm.shared import in_small_batches, stored
 # How the tokenizer cuts a lower-cased word into parts that it encodes one by one.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Words, and parts of words, whose ids a worker remembers; twice as many for a while.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 100_000, 200_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 150_000, 250_000
 # White space for str.split but not for the tokenizer, and the start of its special tokens.
 EXCEPTIONS = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 PIECES = "array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>"
@@ -83,6 +84,12 @@ class WordTokenizer:
         return self.words.joined(words)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, which a worker keeps from task to task with all it remembers."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 1,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents as pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids_crc32).
@@ -91,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
     one token.  Only documents longer than ``length`` are cut.
     """
     def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, end = WordTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in texts:
             out = []
             for text in batch:
