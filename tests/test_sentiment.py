@@ -55,3 +55,12 @@ def test_scores_in_range(spark, sf001):
     s = score_statuses(spark, sf001)
     bad = s.where(F.col("score").isNotNull() & ((F.col("score") < -1) | (F.col("score") > 1))).count()
     assert bad == 0
+
+
+def test_both_plans_take_the_greatest_entry_of_a_repeated_token(spark):
+    words = spark.createDataFrame([("good", 1.0), ("good", 2.5), (None, 1.0)], "token string, valence double")
+    mods = spark.createDataFrame([("very", "booster"), ("very", "booster")], "token string, kind string")
+    posts = spark.createDataFrame([("very good",), ("good",)], "tweet_body string")
+    inline = sorted(r.score for r in score_sentiment(posts, words, mods).collect())
+    joined = sorted(r.score for r in score_sentiment_by_join(posts, words, mods).collect())
+    assert inline == joined == [0.5423, 0.5849]
