@@ -21,11 +21,14 @@ MESSAGE_META = ("partition", "offset", "timestamp")
 # JSON types a text field may hold: a string or a number (its text is kept),
 # or null (VOID).  BIGINT, DOUBLE and DECIMAL(p,s) are the number types.
 _TEXT_TYPES = ("STRING", "BIGINT", "DOUBLE", "VOID")
-# Accepted spellings of a post time: "2026-03-04 16:00:05+00:00" and
-# "2026-03-04T16:00:05.000Z".
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+# Accepted spellings of a post time, always in UTC, as pattern and format:
+# "2026-03-04 16:00:05+00:00" and "2026-03-04T16:00:05.000Z".
+TIME_SPELLINGS = {
+    r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\+00:00\z": "yyyy-MM-dd HH:mm:ssXXX",
+    r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+}
 # A finite decimal number written as text, as the score travels.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_value(value: Column | str = "value") -> Column:
@@ -36,7 +39,23 @@ def decode_value(value: Column | str = "value") -> Column:
 
 def parse_time_text(text: Column) -> Column:
     """A post time from either accepted spelling, else null."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    return F.coalesce(*[F.when(F.regexp_like(text, F.lit(pattern)), F.try_to_timestamp(text, F.lit(fmt)))
+                        for pattern, fmt in TIME_SPELLINGS.items()])
+
+
+def parse_object(text: Column) -> Column:
+    """A JSON text as a VARIANT, null unless it is exactly one value.
+
+    The JSON reader stops after the first value and ignores what follows.
+    Inside brackets anything after the value is an error or a second element.
+    Only a text that closes the bracket itself gets past that; the same text
+    cannot also close a brace in that place, so it is read once more in braces.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = F.regexp_like(text, F.lit(r"\}\s*\]"))
+    whole = F.when(closes, F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()).otherwise(F.lit(True))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def with_fields(messages: DataFrame, fields, time_field: str = "created_at",
@@ -51,8 +70,8 @@ def with_fields(messages: DataFrame, fields, time_field: str = "created_at",
     text; the time field is also parsed (``_p_``) and the flag read as a
     boolean (``_b_``).
     """
-    doc = F.try_parse_json(decode_value(F.col("value")))
-    parsed = messages.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
+    text = messages.select("*", F.inline(F.array(F.struct(decode_value(F.col("value")).alias("_text")))))
+    parsed = text.select("*", F.inline(F.array(F.struct(parse_object(F.col("_text")).alias("_doc"))))).drop("_text")
     d = F.col("_doc")
     items = [F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False)).alias("_object")]
     for f in fields:
@@ -126,7 +145,8 @@ def parse_scored(messages: DataFrame) -> DataFrame:
     time_ok, time_value = _time_state("created_at")
     bool_ok, bool_value = _bool_state("retweet")
     score_text = F.when(_type("score") == "STRING", F.col("_s_score"))
-    score_ok = F.regexp_like(score_text, F.lit(DECIMAL_TEXT))
+    score_ok = (F.regexp_like(score_text, F.lit(DECIMAL_TEXT))
+                & (F.abs(score_text.try_cast("double")) < F.lit(float("inf"))))
     required = [F.col(f"_s_{f}").isNotNull() & _text_ok(f) for f in ("tweet_id", "user_id")]
     optional = [_text_ok(f) for f in ("user_name", "tweet_body", "tags")]
     accepted = _all([F.col("_object"), time_ok & time_value.isNotNull(), bool_ok & bool_value.isNotNull(),

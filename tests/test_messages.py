@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
@@ -66,3 +67,27 @@ def test_encoded_posts_parse_back(spark):
     assert sorted(back.collect(), key=str) == sorted(posts.collect(), key=str)
     text = encoded.select(F.col("value").cast("string")).first()[0]
     assert text.startswith('{\n  "tweet_id": "') and '\n  "tags": null\n}' in text
+
+
+SCORED = '{"tweet_id":"1","user_id":"2","retweet":false,"created_at":"%s","score":"%s"}'
+
+
+@pytest.mark.parametrize("value,ok", [
+    ('{"tweet_id":"1"}', True), (' {"tweet_id":"1"} \n', True), ('{"tags":"a}]"}', True),
+    # deliberately broken messages
+    ('{"tweet_id":"1"} trailing junk', False), ('{"tweet_id":"1"}{"tweet_id":"2"}', False),
+    ('{"tweet_id":"1"},{"tweet_id":"2"}', False), ('{"tweet_id":"1"}] junk', False), ('{"tweet_id":"1"}} junk', False),
+    ('{"created_at":"2026-03-04 16:00:05+05:00"}', False), ('{"created_at":"2026-03-04 16:00:05+00:00"}', True),
+])
+def test_post_message_is_one_object_with_a_known_time(spark, value, ok):
+    df = spark.createDataFrame([(bytearray(value.encode()),)], "value binary")
+    assert M.parse_posts(df).first()["_accepted"] is ok
+
+
+@pytest.mark.parametrize("time,score,ok", [
+    ("2026-03-04T16:00:05.000Z", "0.5", True), ("2026-03-04T16:00:05.000Z", "1e999", False),
+    ("2026-03-04T16:00:05.000Z", "0.5\\n", False), ("2026-03-04T16:00:05.000+05:00", "0.5", False),
+])
+def test_scored_message_has_a_finite_score(spark, time, score, ok):
+    df = spark.createDataFrame([(bytearray((SCORED % (time, score)).encode()),)], "value binary")
+    assert M.parse_scored(df).first()["_accepted"] is ok
