@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from chorus.functions.keywords import InvalidKeyword, search_text, tag_all, tag_first, tracks
+from chorus.functions.keywords import InvalidKeyword, search_text, tag_all, tag_first, tracks, validate_keywords
 from chorus.functions.text import clean_text, retweet_flag
 
 CLEANING = [
@@ -91,3 +91,10 @@ def test_track_rule(spark, text, expected):
     df = spark.createDataFrame([(text,)], "body string")
     got = df.select(tracks(F.col("body"), ["#RinkRivals", "U.S. Tour"]).alias("t")).first().t
     assert got == expected
+
+
+@pytest.mark.parametrize("keyword", ["{now}", "[a[b]", "season (finale"])
+def test_keywords_that_spark_cannot_match_stop_before_any_output(spark, keyword):
+    with pytest.raises(InvalidKeyword):
+        validate_keywords(["fine", keyword])
+    assert validate_keywords(["C. Night", "$NRTH"]) == ["C. Night", "$NRTH"]
