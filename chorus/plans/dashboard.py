@@ -134,7 +134,8 @@ def sentiment_swings(spark: SparkSession, root: str) -> DataFrame:
 def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stored tags that differ from a fetched trend name only by case or surrounding spaces.
 
-    Points under such a tag miss the dashboard's exact tag filters.  Trend
+    Points under such a tag miss the dashboard's exact tag filters.  A tag that
+    is itself a trend name as written is none of them.  Trend
     names are few (distinct names of the snapshots), so the join is between
     two small aggregated tables.
     """
@@ -143,7 +144,8 @@ def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
              .distinct().withColumn("_norm", F.lower(F.trim("trend_name"))))
     tags = (inputs.sentiment_points(spark, root).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
             .withColumn("_norm", F.lower(F.trim("tag"))))
-    return (tags.join(names, "_norm").where(F.col("tag") != F.col("trend_name"))
+    unknown = tags.join(names.select(F.col("trend_name").alias("tag")), "tag", "left_anti")
+    return (unknown.join(names, "_norm")
             .select("tag", "trend_name", "n"))
 
 
@@ -295,7 +297,7 @@ WITH names AS (SELECT DISTINCT u.name AS trend_name
                WHERE u.name IS NOT NULL),
 tags AS (SELECT tag, count(*) AS n FROM sentiment_points GROUP BY tag)
 SELECT tag, trend_name, n FROM tags JOIN names ON lower(trim(tag)) = lower(trim(trend_name))
-WHERE tag != trend_name
+WHERE tag NOT IN (SELECT trend_name FROM names)
 """
 PER_PLACE_TREND_SENTIMENT_SQL = f"""
 WITH latest AS (

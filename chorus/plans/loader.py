@@ -56,15 +56,17 @@ def load_batch(messages: DataFrame, points_path: str, rejects_dir: str, batch_id
                cache: bool = False) -> None:
     """Load one batch of scored messages into the point store.
 
-    Rejected messages go to quarantine; points land in the ``day`` and
-    ``batch_id`` partitions of this batch, which a re-run replaces.
+    Rejected messages go to quarantine; points land in this batch's
+    own folder.  A re-run replaces both outputs whole.
     """
     parsed = M.parse_scored(messages)
     if cache:
         parsed = parsed.persist()
-    T.write_points(to_points(drop_untagged(M.accepted(parsed))), points_path, batch_id)
-    T.write_quarantine(M.rejected(parsed), rejects_dir, batch_id)
-    parsed.unpersist()
+    try:
+        T.write_points(to_points(drop_untagged(M.accepted(parsed))), points_path, batch_id)
+        T.write_quarantine(M.rejected(parsed), rejects_dir, batch_id)
+    finally:
+        parsed.unpersist()
 
 
 def run_load_job(spark: SparkSession, messages_path: str, points_path: str, rejects_dir: str,

@@ -78,16 +78,21 @@ def read_points(spark: SparkSession, path: str, stream: bool = False, start=None
 
 
 def write_points(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Append points to the store, partitioned by ``day`` and ``batch_id``.
+    """Write points to the store, partitioned by batch and day.
 
-    With dynamic partition overwrite only the partitions of this batch are
-    replaced, so replaying a batch rewrites its own output and nothing else.
+    A batch has a folder of its own that is overwritten whole, so a re-run
+    leaves nothing of the earlier run, also if it has fewer days or no points.
+    Without ``batch_id`` the rows carry their own, and the batches' days that
+    they hold are replaced.
     """
-    if batch_id is not None:
-        df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (df.select(*[f.name for f in POINT.fields]).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(path))
+    if batch_id is None:
+        (df.select(*[f.name for f in POINT.fields]).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "day").parquet(path))
+        return
+    (df.select(*[f.name for f in POINT.fields if f.name != "batch_id"]).write
+     .mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(f"{path}/batch_id={batch_id}"))
 
 
 def write_posts(posts: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
@@ -106,9 +111,13 @@ def write_messages(df: DataFrame, target: str, fmt: str = "parquet", **options:
 
 
 def write_quarantine(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write rejected rows, unchanged, to a quarantine table."""
-    if batch_id is not None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    else:
+    """Write rejected rows, unchanged, to a quarantine table.
+
+    A numbered batch replaces all that it wrote before; without a number the
+    rows are appended.
+    """
+    if batch_id is None:
         df.write.mode("append").parquet(path)
+        return
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/batch_id={batch_id}"))

@@ -75,3 +75,28 @@ def test_ranged_read_prunes_day_partitions(spark, sf001):
     assert days and min(days) >= "2026-03-09" and max(days) <= "2026-03-16"
     times = week.agg(F.min("time").alias("a"), F.max("time").alias("b")).first()
     assert times.a.isoformat() >= "2026-03-09" and times.b.isoformat() < "2026-03-16"
+
+
+def test_rerun_with_fewer_days_and_no_rejects_leaves_no_old_rows(spark, sf001):
+    from chorus.sources import tables
+
+    base = run_dir(spark, "test-rerun")
+    messages = tables.read_messages(spark, table_path(sf001, "scored_messages"))
+    loader.load_batch(messages, f"{base}/points", f"{base}/rejects", 1)
+    loader.load_batch(messages, f"{base}/points", f"{base}/rejects", 2)
+    good = M.parse_scored(messages).where("_accepted AND created_at < '2026-03-05'").select(*messages.columns)
+    loader.load_batch(good, f"{base}/points", f"{base}/rejects", 1)
+    stored = spark.read.schema(POINT).parquet(f"{base}/points")
+    assert stored.where("batch_id = 1").agg(F.max("day")).first()[0].isoformat() == "2026-03-04"
+    assert stored.where("batch_id = 2").count() == loader.load_scored_points(spark, sf001).count()
+    assert [r.batch_id for r in spark.read.parquet(f"{base}/rejects").select("batch_id").distinct().collect()] == [2]
+
+
+def test_spelling_variants_leave_out_exact_trend_names(spark, tmp_path):
+    from chorus.plans.dashboard import tag_spelling_variants
+
+    spark.sql("SELECT 1L AS woeid, timestamp'2026-03-02' AS as_of, array(named_struct('name', '#A', 'query', 'a', "
+              "'tweet_volume', 1L), named_struct('name', '#A ', 'query', 'a', 'tweet_volume', 1L)) AS trends"
+              ).write.parquet(f"{tmp_path}/trend_snapshots.parquet")
+    spark.createDataFrame([("#A",), ("#a",)], "tag string").write.parquet(f"{tmp_path}/sentiment_points.parquet")
+    assert sorted(map(tuple, tag_spelling_variants(spark, str(tmp_path)).collect())) == [("#a", "#A", 1), ("#a", "#A ", 1)]
