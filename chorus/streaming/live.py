@@ -1,154 +1,122 @@
-"""Live dashboard panels maintained over a stream of points.
-
-A panel query over the whole range would re-read the store on every refresh.
-Instead, one stateful operator keeps, per tag and epoch-aligned window, the
-store's upsert survivors of that window: for each point time, the row that
-the store would keep (greatest tweet_id, then batch, then score).  A
-micro-batch updates only the windows its points fall into, late points and
-replacements included, and emits each updated window's count, score sum and
-surviving scores.  Nothing is dropped for age and no window is closed.
-
-The emitted rows land in a window table, one delta per micro-batch (a
-replayed micro-batch rewrites its own delta), and the panels are read from
-the latest row per window:
-
-* trend: mean score per listed tag and window;
-* engagement: points per tag and window;
-* totals: the sum of a tag's window counts;
-* histograms: the surviving scores of a tag's windows, binned like the batch panel.
-
-State per window is bounded by its distinct point times (60 for whole
-seconds in a minute window), however many posts collide on them, so a
-burst on a busy tag costs no more state than a quiet minute.
+"""Live dashboard panels, kept as tables while points stream in.
+
+Every micro-batch stores its points first.  It then recomputes, from the
+stored points of the days it touched, only the (tag, window) pairs it has
+points for, late ones and replacements included, and replaces their rows in
+the window table.  The totals and histograms of the touched tags follow from
+the window table.  All the work is ordinary aggregation: a burst on a busy tag
+is reduced by the store's upsert before it is shuffled, and nothing is held in
+memory between micro-batches.
+
+A micro-batch that runs again writes the same rows to the same places.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chorus.operators import panels as P
-from chorus.operators.points import _ts, filter_measurement, time_range
-from chorus.streaming.jobs import DEFAULT_TRIGGER
-
-WINDOW_STATE = StructType([
-    StructField("times", ArrayType(LongType())),
-    StructField("ids", ArrayType(StringType())),
-    StructField("batches", ArrayType(LongType())),
-    StructField("scores", ArrayType(DoubleType())),
-])
-
-WINDOW_ROW = StructType([
-    StructField("tag", StringType()),
-    StructField("wstart", LongType()),
-    StructField("n", LongType()),
-    StructField("total", DoubleType()),
-    StructField("scores", ArrayType(DoubleType())),
-])
-
-
-def _survivors(frame: pd.DataFrame) -> pd.DataFrame:
-    """One row per point time: the greatest (id length, id, batch, score), null score lowest."""
-    ranked = frame.assign(_len=frame["ids"].str.len(),
-                          _score=frame["scores"].astype("float64").fillna(float("-inf")))
-    ranked = ranked.sort_values(["times", "_len", "ids", "batches", "_score"], kind="mergesort")
-    return ranked.drop_duplicates("times", keep="last")[["times", "ids", "batches", "scores"]]
-
-
-def _update_window(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    tag, wstart = key
-    parts = []
-    if state.exists:
-        times, ids, batches, scores = state.get
-        parts.append(pd.DataFrame({"times": list(times), "ids": list(ids),
-                                   "batches": list(batches), "scores": list(scores)}))
-    for pdf in frames:
-        parts.append(pdf.rename(columns={"t": "times", "tweet_id": "ids", "batch_id": "batches",
-                                         "score": "scores"})[["times", "ids", "batches", "scores"]])
-    merged = pd.concat(parts, ignore_index=True)
-    merged["scores"] = merged["scores"].astype("float64")
-    best = _survivors(merged)
-    scores = [None if pd.isna(s) else float(s) for s in best["scores"]]
-    state.update((best["times"].astype("int64").tolist(), best["ids"].tolist(),
-                  best["batches"].astype("int64").tolist(), scores))
-    present = [s for s in scores if s is not None]
-    yield pd.DataFrame({"tag": [tag], "wstart": [int(wstart)], "n": [len(present)],
-                        "total": [float(sum(present)) if present else None], "scores": [present]})
-
-
-def window_updates(points: DataFrame, start, stop, every: int = 60) -> DataFrame:
-    """Stream of updated windows: per tag and window, the survivors' count, sum and scores."""
-    step = every * 1_000_000
-    micros = F.unix_micros("time")
-    scoped = time_range(filter_measurement(points), start, stop).select(
-        "tag", (micros - F.pmod(micros, F.lit(step))).alias("wstart"), micros.alias("t"),
-        "tweet_id", F.coalesce(F.col("batch_id"), F.lit(0)).cast("long").alias("batch_id"), "score")
-    return scoped.groupBy("tag", "wstart").applyInPandasWithState(
-        _update_window, WINDOW_ROW, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The maintained window table: the latest row per tag and window."""
-    deltas = spark.read.parquet(path)
-    latest = deltas.groupBy("tag", "wstart").agg(
-        F.max_by(F.struct("n", "total", "scores"), "_epoch").alias("_w"))
-    return latest.select("tag", "wstart", "_w.n", "_w.total", "_w.scores")
-
-
-def live_windows(spark: SparkSession, points: DataFrame, path: str, checkpoint: str, start, stop,
-                 every: int = 60, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Maintain the window table at ``path`` over a stream of points."""
-    updates = window_updates(points, start, stop, every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_epoch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+from chorus.operators.points import _ts, filter_measurement, latest_points, time_range
+from chorus.schemas import POINT
+from chorus.session import stored
+from chorus.streaming.jobs import DEFAULT_TRIGGER, _start
+
+# The panel tables: their columns, the last one naming the partition.
+TABLES = {
+    "windows": "tag string, wstart long, n long, total double, scores array<double>, day date",
+    "totals": "tag string, n long, part int",
+    "histograms": "tag string, bin long, lo double, hi double, n long, part int",
+}
+# Tables by tag are split into so many partitions, so a batch rewrites those of its tags.
+TAG_PARTS = 16
+
+
+def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A maintained panel table: ``windows``, ``totals`` or ``histograms``."""
+    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}")
+
+
+def _replace(folder: str, name: str, touched: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the table's rows that have the keys in ``touched``.
+
+    Only the partitions of the touched keys are read and written.
+    """
+    table = read_panel(rows.sparkSession, folder, name)
+    part = table.columns[-1]
+    parts = [r[0] for r in touched.select(part).distinct().collect()]
+    others = table.where(F.col(part).isin(parts)).join(touched, touched.columns, "left_anti")
+    whole = stored(others.select(*table.columns).unionByName(rows.select(*table.columns)))
+    (whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(f"{folder}/{name}"))
+
+
+def update_panels(batch: DataFrame, batch_id: int, folder: str, start, stop, every: int = 60) -> None:
+    """Store one batch of points and bring the panel tables in ``folder`` up to date.
+
+    ``every`` must divide a day, so that a window lies within one.
+    """
+    spark, micros = batch.sparkSession, F.unix_micros("time")
+    wstart = (micros - F.pmod(micros, F.lit(every * 1_000_000))).alias("wstart")
+    part = F.pmod(F.xxhash64("tag"), F.lit(TAG_PARTS)).cast("int").alias("part")
+    # The points keep the load batch that wrote them, which decides between replays.
+    (time_range(filter_measurement(batch), start, stop).withColumn("day", F.to_date("time"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(f"{folder}/points/epoch={batch_id}"))
+    points = spark.read.schema(StructType([*POINT.fields, StructField("epoch", LongType())])).parquet(f"{folder}/points")
+    touched = stored(points.where(F.col("epoch") == batch_id).select("tag", wstart, "day").distinct())
+    days = [r.day for r in touched.select("day").distinct().collect()]
+    if not days:
+        return
+    again = (points.where(F.col("day").isin(days)).withColumn("wstart", wstart)
+             .join(touched, ["tag", "wstart", "day"], "left_semi").drop("wstart"))
+    windows = (latest_points(again, carry=("score", "day")).groupBy("tag", wstart, "day")
+               .agg(F.count("score").alias("n"), F.sum("score").alias("total"), F.collect_list("score").alias("scores")))
+    _replace(folder, "windows", touched, windows)
+    tags = touched.select("tag", part).distinct()
+    own = read_panel(spark, folder, "windows").join(tags, "tag", "left_semi")
+    _replace(folder, "totals", tags, own.groupBy("tag").agg(F.sum("n").alias("n")).select("*", part))
+    scores = own.select("tag", F.explode("scores").alias("score"))
+    _replace(folder, "histograms", tags, P.score_histogram(scores).select("*", part))
+
+
+def live_panels(spark: SparkSession, points: DataFrame, folder: str, checkpoint: str, start, stop,
+                every: int = 60, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Maintain the panel tables in ``folder`` over a stream of points."""
+    for name, columns in TABLES.items():  # so that the first batch finds tables to read
+        spark.createDataFrame([], columns).write.mode("append").partitionBy(columns.split()[-2]).parquet(f"{folder}/{name}")
+    return _start(points, lambda batch, batch_id: update_panels(batch, batch_id, folder, start, stop, every),
+                  checkpoint, trigger)
 
 
 def _label(every: int, stop) -> F.Column:
     return F.least(F.timestamp_micros(F.col("wstart") + F.lit(every * 1_000_000)), _ts(stop))
 
 
-def trend_from_windows(windows: DataFrame, tags: Sequence[str], stop, every: int = 60) -> DataFrame:
+def trend_panel(spark: SparkSession, folder: str, tags: Sequence[str], stop, every: int = 60) -> DataFrame:
     """Mean score per listed tag and window."""
-    w = windows.where(F.col("tag").isin(list(tags)) & (F.col("n") > 0))
-    return w.select("tag", _label(every, stop).alias("time"), (F.col("total") / F.col("n")).alias("mean_score"))
+    windows = read_panel(spark, folder, "windows").where(F.col("tag").isin(list(tags)) & (F.col("n") > 0))
+    return windows.select("tag", _label(every, stop).alias("time"), (F.col("total") / F.col("n")).alias("mean_score"))
 
 
-def engagement_from_windows(windows: DataFrame, stop, every: int = 60) -> DataFrame:
+def engagement_panel(spark: SparkSession, folder: str, stop, every: int = 60) -> DataFrame:
     """Points per tag and window."""
-    w = windows.where(F.col("n") > 0)
-    return w.select("tag", _label(every, stop).alias("time"), "n")
+    windows = read_panel(spark, folder, "windows").where(F.col("n") > 0)
+    return windows.select("tag", _label(every, stop).alias("time"), "n")
 
 
-def totals_from_windows(windows: DataFrame) -> DataFrame:
+def totals_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Points per tag over the range."""
-    return windows.where(F.col("n") > 0).groupBy("tag").agg(F.sum("n").alias("n"))
-
-
-def histograms_from_windows(windows: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """The histogram panel of the listed tags from the windows' surviving scores."""
-    scores = windows.where(F.col("tag").isin(list(tags))).select("tag", F.explode("scores").alias("score"))
-    return P.score_histogram(scores)
+    return read_panel(spark, folder, "totals").where(F.col("n") > 0).select("tag", "n")
 
 
-def compact(spark: SparkSession, path: str, out_path: str) -> None:
-    """Fold all deltas of a window table into one version at ``out_path``."""
-    deltas = spark.read.parquet(path)
-    newest = deltas.agg(F.max("_epoch")).collect()[0][0]
-    (read_windows(spark, path).withColumn("_epoch", F.lit(newest).cast("long")).write
-     .mode("overwrite").partitionBy("_epoch").parquet(out_path))
+def histogram_panel(spark: SparkSession, folder: str, tags: Sequence[str]) -> DataFrame:
+    """Counts per score bin of the listed tags."""
+    return read_panel(spark, folder, "histograms").where(F.col("tag").isin(list(tags))).drop("part")
 
 
 def watermarked_counts(points: DataFrame, every: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:

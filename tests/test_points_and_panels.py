@@ -85,21 +85,23 @@ def _same(got, expected, cols):
         assert x[:-1] == y[:-1] and x[-1] == pytest.approx(y[-1]), (x, y)
 
 
-def test_live_panels_equal_batch_after_late_and_restarted_delivery(spark):
+def test_live_panels_equal_batch_after_every_late_delivery(spark):
     base = run_dir(spark, "test-live")
-    source, windows, ck = f"{base}/source", f"{base}/windows", f"{base}/ck"
+    source, folder, ck = f"{base}/source", f"{base}/panels", f"{base}/ck"
     deliveries = [({"12", "13", "14", "15"}, 1), ({"10", "11"}, 2), ({"9"}, 3)]
     for ids, batch in deliveries:
         points(spark, ids, batch).write.mode("append").parquet(source)
         stream = spark.readStream.schema(POINT).parquet(source)
-        jobs.run_to_end(live.live_windows(spark, stream, windows, ck, START, STOP, trigger=None))
-    w = live.read_windows(spark, windows)
-    everything = panel_points(points(spark), START, STOP)
-    _same(live.trend_from_windows(w, ["A", "B"], STOP),
-          P.trend_sentiment(everything.where(F.col("tag").isin("A", "B")), STOP), ["tag", "time", "mean_score"])
-    _same(live.engagement_from_windows(w, STOP), P.engagement_count(everything, STOP), ["tag", "time", "n"])
-    _same(live.totals_from_windows(w), P.total_count(everything), ["tag", "n"])
-    _same(live.histograms_from_windows(w, ["A", "B"]), P.score_histogram(everything), ["tag", "bin", "lo", "hi", "n"])
+        jobs.run_to_end(live.live_panels(spark, stream, folder, ck, START, STOP, trigger=None))
+        for replay in (False, True):
+            if replay:
+                live.update_panels(points(spark, ids, batch), batch - 1, folder, START, STOP)
+            everything = panel_points(spark.read.schema(POINT).parquet(source), START, STOP)
+            _same(live.trend_panel(spark, folder, ["A", "B"], STOP),
+                  P.trend_sentiment(everything.where(F.col("tag").isin("A", "B")), STOP), ["tag", "time", "mean_score"])
+            _same(live.engagement_panel(spark, folder, STOP), P.engagement_count(everything, STOP), ["tag", "time", "n"])
+            _same(live.totals_panel(spark, folder), P.total_count(everything), ["tag", "n"])
+            _same(live.histogram_panel(spark, folder, ["A", "B"]), P.score_histogram(everything), ["tag", "bin", "lo", "hi", "n"])
 
 
 def test_live_panels_equal_batch_on_the_point_table(spark, sf001):
@@ -108,17 +110,3 @@ def test_live_panels_equal_batch_on_the_point_table(spark, sf001):
              (streams.live_score_histograms, dashboard.score_histogram_panel, ["tag", "bin", "lo", "hi", "n"])]
     for live_query, batch_query, cols in pairs:
         _same(live_query(spark, sf001), batch_query(spark, sf001), cols)
-
-
-def test_compacted_window_table_reads_the_same(spark):
-    base = run_dir(spark, "test-compact")
-    source, windows, ck = f"{base}/source", f"{base}/windows", f"{base}/ck"
-    for ids, batch in [({"12", "13"}, 1), ({"9", "10", "11", "14", "15"}, 2)]:
-        points(spark, ids, batch).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(POINT).parquet(source)
-        jobs.run_to_end(live.live_windows(spark, stream, windows, ck, START, STOP, trigger=None))
-    live.compact(spark, windows, f"{base}/compacted")
-    before = live.read_windows(spark, windows).collect()
-    after = live.read_windows(spark, f"{base}/compacted").collect()
-    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
-    assert spark.read.parquet(f"{base}/compacted").select("_epoch").distinct().count() == 1
