@@ -77,13 +77,12 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
             (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
             (F.lit(lo0) + F.col("bin") * F.lit(width)).alias("hi"),
             "n")
-    # One pass: count points per (tag, score value) first.  Scores carry four
-    # decimals, so a tag has at most 20,001 values however many points it has,
-    # and its range can come from a window over that small table.
+    # One pass: count points per (tag, score value) first, then take each tag's
+    # range from those counts with a grouped aggregate.
     values = points.groupBy("tag", "score").agg(F.count(F.lit(1)).alias("_c"))
-    per_tag = Window.partitionBy("tag")
-    ranged = (values.withColumn("_lo0", F.min("score").over(per_tag))
-              .withColumn("_w", (F.max("score").over(per_tag) - F.col("_lo0")) / F.lit(float(bins))))
+    ranges = values.groupBy(F.col("tag").alias("_tag")).agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
+    ranged = (values.join(ranges, F.col("tag").eqNullSafe(F.col("_tag")))
+              .withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(float(bins))))
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), F.lit(1) + F.floor((F.col("score") - F.col("_lo0")) / F.col("_w"))))
     counts = (ranged.select("tag", b.cast("long").alias("bin"), "_lo0", "_w", "_c")
