@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.llm.shared import SPACES, stored
+from chorus.llm.shared import SPACES
+from chorus.session import stored
 
 # 65,536 runs: at a hundred billion texts a merged run is some 20 MB.
 QUOTIENT_BITS = 16
