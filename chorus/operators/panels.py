@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.operators.points import _ts
+from chorus.operators.points import _ts, latest_points
 
 BINS = 17
 
@@ -169,6 +169,34 @@ def sentiment_swings(points: DataFrame, stop, threshold: float = 0.3) -> DataFra
             .select("tag", "time", "n", "mean_score", "previous_mean", change.alias("change")))
 
 
+def late_point_impact(points: DataFrame, first_batch, batch_seconds: int = 5, late_seconds: int = 60,
+                      every: int = 60) -> DataFrame:
+    """Per tag and UTC day, how many windows late points touch and change.
+
+    Batch ``b`` was written ``b * batch_seconds`` after ``first_batch``; a
+    point is late if that is more than ``late_seconds`` after its time.
+    ``windows`` hold any point, ``touched`` a late one, and ``changed`` are
+    those whose mean score differs without the late ones.  ``refreshes``
+    counts the windows once for every batch that brought them late points.
+    """
+    written = F.unix_micros(_ts(first_batch)) + F.col("batch_id") * F.lit(batch_seconds * 1_000_000)
+    late = F.coalesce(written - F.unix_micros("time") > F.lit(late_seconds * 1_000_000), F.lit(False))
+    rows = points.withColumn("_late", late)
+    start = window_start(F.col("time"), every).alias("_start")
+
+    def means(part: DataFrame, name: str) -> DataFrame:
+        return latest_points(part, carry=("score",)).groupBy("tag", start).agg(F.avg("score").alias(name))
+
+    touched = rows.groupBy("tag", start).agg(
+        F.max("_late").alias("_touched"), F.count_distinct(F.when(F.col("_late"), F.col("batch_id"))).alias("_refreshes"))
+    compared = (touched.join(means(points, "_all"), ["tag", "_start"], "left")
+                .join(means(rows.where(~F.col("_late")).drop("_late"), "_timely"), ["tag", "_start"], "left"))
+    moved = F.coalesce(F.abs(F.col("_all") - F.col("_timely")) > 1e-9, F.col("_all").isNull() != F.col("_timely").isNull())
+    return compared.groupBy("tag", F.to_date("_start").alias("day")).agg(
+        F.count("*").alias("windows"), F.count_if("_touched").alias("touched"), F.count_if(moved).alias("changed"),
+        F.sum("_refreshes").alias("refreshes"))
+
+
 def score_quantiles(points: DataFrame, probabilities=(0.1, 0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
     """Exact point count and approximate score quantiles per tag.
 

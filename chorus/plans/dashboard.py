@@ -131,6 +131,12 @@ def sentiment_swings(spark: SparkSession, root: str) -> DataFrame:
     return P.sentiment_swings(_points(spark, root), STOP)
 
 
+def late_point_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and day, how many trend-panel windows late points touch and change."""
+    points = time_range(filter_measurement(inputs.sentiment_points(spark, root)), START, STOP)
+    return P.late_point_impact(points, START)
+
+
 def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stored tags that differ from a fetched trend name only by case or surrounding spaces.
 

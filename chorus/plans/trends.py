@@ -23,6 +23,11 @@ def trend_rank_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.trend_rank_history(inputs.trend_snapshots(spark, root))
 
 
+def trend_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per place and day, how many top-five names changed between consecutive snapshots."""
+    return ops.trend_churn(inputs.trend_snapshots(spark, root))
+
+
 def validate_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Every trend name ever fetched, with whether it works as a tagging pattern."""
     return ops.validate_trend_names(inputs.trend_snapshots(spark, root))
@@ -47,3 +52,13 @@ SELECT woeid, name, count(*) AS snapshots, CAST(min(rank) AS INTEGER) AS best_ra
        min(as_of) AS first_seen, max(as_of) AS last_seen
 FROM entries GROUP BY woeid, name
 """
+TREND_CHURN_SQL = """
+WITH tops AS (
+  SELECT woeid, as_of, list_distinct(list_filter(list_transform(trends[1:5], lambda t: t.name), lambda n: n IS NOT NULL)) AS names
+  FROM (SELECT DISTINCT woeid, as_of, trends FROM trend_snapshots WHERE len(trends) > 0)),
+pairs AS (SELECT *, lag(names) OVER (PARTITION BY woeid ORDER BY as_of) AS before FROM tops)
+SELECT woeid, CAST(as_of AS DATE) AS day, count(*) AS comparisons,
+       CAST(sum(len(list_filter(names, lambda n: NOT list_contains(before, n)))) AS BIGINT) AS entered,
+       CAST(sum(len(list_filter(before, lambda n: NOT list_contains(names, n)))) AS BIGINT) AS dropped
+FROM pairs WHERE before IS NOT NULL GROUP BY ALL
+"""

@@ -58,3 +58,18 @@ def test_tag_all_smallest_rank_is_first_tag(spark, sf001):
             best[r.id_str] = (r.rank, r.keyword)
     assert all(first[i] == kw for i, (_, kw) in best.items())
     assert all(first[i] is None for i in first if i not in best)
+
+
+def test_late_points_that_change_a_window(spark):
+    from chorus.operators.panels import late_point_impact
+    from chorus.schemas import POINT
+
+    rows = [  # tag, time, id, score, batch (5 seconds each from midnight)
+        ("A", "00:01:10", "1", 0.5, 15), ("A", "00:01:20", "2", 0.1, 400), ("A", "00:01:20", "2", 0.1, 400),
+        ("A", "00:05:00", "3", 0.2, 61), ("A", "00:07:00", "4", None, 400), ("A", "00:09:00", "5", 0.3, 400),
+        ("A", "00:09:30", "6", 0.3, 401), ("B", "00:01:00", "7", 0.4, 12)]
+    df = spark.createDataFrame(rows, "tag string, t string, tweet_id string, score double, batch_id long").selectExpr(
+        "'sentiment' AS measurement", "tag", "to_timestamp('2026-03-02 ' || t) AS time", "tweet_id", "'u' AS user_id", "score",
+        "0L AS retweet", "date'2026-03-02' AS day", "batch_id").select(*[f.name for f in POINT.fields])
+    got = {r.tag: tuple(r)[2:] for r in late_point_impact(df, "2026-03-02 00:00:00").collect()}
+    assert got == {"A": (4, 3, 2, 4), "B": (1, 0, 0, 0)}
