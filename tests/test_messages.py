@@ -91,3 +91,13 @@ def test_post_message_is_one_object_with_a_known_time(spark, value, ok):
 def test_scored_message_has_a_finite_score(spark, time, score, ok):
     df = spark.createDataFrame([(bytearray((SCORED % (time, score)).encode()),)], "value binary")
     assert M.parse_scored(df).first()["_accepted"] is ok
+
+
+def test_lateness_counts_messages_by_day_of_post_time(spark):
+    rows = [("2026-03-02 10:00:00", "2026-03-02 10:00:30"), ("2026-03-02 10:00:00", "2026-03-02 10:01:00"),
+            ("2026-03-02 10:00:00", "2026-03-02 10:01:01"), ("2026-03-02 23:00:00", "2026-03-03 00:30:00"),
+            ("2026-03-03 00:00:00", "2026-03-04 00:00:01"), (None, "2026-03-04 00:00:01")]
+    posts = spark.createDataFrame(rows, "c string, t string").selectExpr(
+        "to_timestamp(c) AS created_at", "to_timestamp(t) AS timestamp")
+    got = {r.day.day: tuple(r)[1:] for r in M.lateness_report(posts).collect()}
+    assert got == {2: (4, 2, 1, 0, 5400.0), 3: (1, 1, 1, 1, 86401.0)}

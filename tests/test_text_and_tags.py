@@ -98,3 +98,12 @@ def test_keywords_that_spark_cannot_match_stop_before_any_output(spark, keyword)
     with pytest.raises(InvalidKeyword):
         validate_keywords(["fine", keyword])
     assert validate_keywords(["C. Night", "$NRTH"]) == ["C. Night", "$NRTH"]
+
+
+def test_every_trend_name_is_validated_once(spark):
+    from chorus.operators.trends import validate_trend_names
+
+    snapshots = spark.sql("SELECT transform(array('C++ Night', 'Season (Finale', '#A', '#A', NULL), "
+                          "n -> named_struct('name', n)) AS trends UNION ALL SELECT NULL")
+    got = sorted(map(tuple, validate_trend_names(snapshots).collect()))
+    assert got == [("#A", True), ("C++ Night", True), ("Season (Finale", False)]
