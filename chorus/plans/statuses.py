@@ -19,6 +19,7 @@ from chorus.operators.panels import window_start
 from chorus.operators.sentiment import score_sentiment as score_op
 from chorus.plans import inputs
 from chorus.plans.params import FIRST_POSTS, KEYWORDS
+from chorus.sources.tables import read_statuses, write_quarantine
 
 
 def distinct_statuses(df: DataFrame) -> DataFrame:
@@ -162,17 +163,16 @@ def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
     return df.select("id_str", status_problem(df).alias("reason"))
 
 
-def run_validate_statuses(spark: SparkSession, statuses_path: str, quarantine_path: str) -> DataFrame:
-    """Validate landed statuses and write the failing rows to quarantine.
+def run_validate_statuses(spark: SparkSession, statuses_path: str, quarantine_path: str,
+                          batch_id: int | None = None) -> DataFrame:
+    """Write the unusable statuses with their reasons to quarantine; return the usable ones.
 
-    Returns the usable statuses.  The check is one projection, so the usable
-    and quarantined rows come from a single read of each file split.
+    The quarantine is written at once; the usable statuses are read when the
+    caller asks for them, which is a second pass over the files.
     """
-    from chorus.sources.tables import read_statuses
-
     df = read_statuses(spark, statuses_path)
     checked = df.withColumn("reason", status_problem(df))
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    write_quarantine(checked.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
-from chorus.plans import consumer, loader, producer, statuses
+from chorus.plans import consumer, loader, producer, runs, statuses
 from chorus.plans.loader import POINT_OUT
 from chorus.schemas import POINT, POST_FIELDS
 from chorus.session import run_dir
@@ -100,3 +101,17 @@ def test_spelling_variants_leave_out_exact_trend_names(spark, tmp_path):
               ).write.parquet(f"{tmp_path}/trend_snapshots.parquet")
     spark.createDataFrame([("#A",), ("#a",)], "tag string").write.parquet(f"{tmp_path}/sentiment_points.parquet")
     assert sorted(map(tuple, tag_spelling_variants(spark, str(tmp_path)).collect())) == [("#a", "#A", 1), ("#a", "#A ", 1)]
+
+
+@pytest.mark.parametrize("run,query", [
+    (runs.publish_trending_posts, producer.ingest_trending_posts),
+    (runs.store_scored_posts, consumer.enrich_post_messages),
+    (runs.store_points, loader.load_scored_points),
+    (runs.quarantine_post_messages, consumer.quarantine_bad_messages),
+    (runs.quarantine_scored_messages, loader.quarantine_bad_scored_messages),
+    (runs.check_statuses, statuses.validate_statuses),
+])
+def test_run_returns_what_its_query_describes(spark, sf001, run, query):
+    written, expected = run(spark, sf001), query(spark, sf001)
+    assert written.dtypes == expected.dtypes
+    same_multiset(written, expected)

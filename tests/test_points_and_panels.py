@@ -110,3 +110,13 @@ def test_live_panels_equal_batch_on_the_point_table(spark, sf001):
              (streams.live_score_histograms, dashboard.score_histogram_panel, ["tag", "bin", "lo", "hi", "n"])]
     for live_query, batch_query, cols in pairs:
         _same(live_query(spark, sf001), batch_query(spark, sf001), cols)
+
+
+def test_watermarked_counts_leave_open_windows_out(spark):
+    base = run_dir(spark, "test-watermark")
+    points(spark).write.parquet(f"{base}/points")
+    counts = live.watermarked_counts(spark.readStream.schema(POINT).parquet(f"{base}/points"), lateness="1 minute")
+    jobs.run_to_end(counts.writeStream.outputMode("append").format("parquet").trigger(availableNow=True)
+                    .option("checkpointLocation", f"{base}/ck").start(f"{base}/counts"))
+    assert sorted(map(tuple, spark.read.parquet(f"{base}/counts").select("tag", "time", "n").collect())) == [
+        ("A", t("16:01:00"), 3), ("A", t("16:02:00"), 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
@@ -11,6 +13,7 @@ from chorus.plans import consumer, inputs, loader, producer, streams
 from chorus.plans.loader import POINT_OUT
 from chorus.schemas import MESSAGE, POINT, STATUS
 from chorus.session import run_dir
+from chorus.sources import tables
 from chorus.streaming import jobs
 
 
@@ -74,3 +77,30 @@ def test_ingest_stream_survives_a_stop(spark, sf001):
     jobs.stop_after_batches(run("1 second"), batches=1)
     jobs.run_to_end(run(None))
     same_multiset(jobs.read_post_folder(spark, f"{base}/posts"), producer.ingest_trending_posts(spark, sf001))
+
+
+def test_consumer_stream_survives_a_failure_between_its_two_writes(spark, sf001, monkeypatch):
+    base = run_dir(spark, "test-enrich")
+    source = f"{base}/source"
+    inputs.post_messages(spark, sf001).repartitionByRange(3, "timestamp", "partition", "offset").write.parquet(source)
+    write, batches = tables.write_quarantine, []
+
+    def fail_once(df, path, batch_id=None):
+        batches.append(batch_id)
+        if batches == [0, 1]:
+            raise OSError("made up for the test: the folder cannot be reached")
+        write(df, path, batch_id)
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", "1").parquet(source)
+        jobs.run_to_end(jobs.enrich_stream(spark, stream, inputs.lexicon(spark, sf001), inputs.modifiers(spark, sf001),
+                                           f"{base}/scored", f"{base}/rejects", f"{base}/ck", trigger=None))
+
+    monkeypatch.setattr(tables, "write_quarantine", fail_once)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert batches == [0, 1, 1, 2]
+    same_multiset(jobs.read_scored_text(spark, f"{base}/scored"), consumer.enrich_post_messages(spark, sf001))
+    rejects = spark.read.parquet(f"{base}/rejects").select("partition", "offset", "timestamp", "value")
+    same_multiset(rejects, consumer.quarantine_bad_messages(spark, sf001))
