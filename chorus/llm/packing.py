@@ -10,15 +10,16 @@ document finds its place from its rank among those of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,68 +27,64 @@ from tokenizers import Tokenizer
 from chorus.llm.shared import in_small_batches
 from chorus.session import stored
 
-# How the tokenizer cuts a lower-cased word into parts that it encodes one by one.
+# How the tokenizer cuts a lower-cased text into parts that it encodes one by one.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Words, and parts of words, whose ids a worker remembers; twice as many for a while.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 150_000, 250_000
-# White space for str.split but not for the tokenizer, and the start of its special tokens.
-EXCEPTIONS = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+# The suffix of tokens that end a part, and the byte that stands for it in ranks.
+SUFFIX, END = "</w>", "\0"
+# That byte, white space for PARTS but not for the tokenizer, and the start of its special tokens.
+EXCEPTIONS = (END, "\x1c", "\x1d", "\x1e", "\x1f", "<|")
 PIECES = "array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>"
 
 
-class Remembered:
-    """Ids by text.  When ``size`` entries are new, those not asked for since the last time go."""
+def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The vocabulary of a tokenizer as bytes, with ``END`` for the suffix of tokens that end a part.
 
-    def __init__(self, size: int):
-        self.size, self.ids, self.older = size, {}, {}
-
-    def missing(self, texts: set[str]) -> list[str]:
-        """The texts without ids; those from before that are asked for again stay."""
-        if len(self.ids) > self.size:
-            self.ids, self.older = {}, self.ids
-        wanted = texts.difference(self.ids)
-        self.ids.update((text, self.older[text]) for text in wanted if text in self.older)
-        return [text for text in wanted if text not in self.older]
-
-    def joined(self, texts: Iterable[str]) -> bytes:
-        return b"".join(map(self.ids.__getitem__, texts))
+    Merging the pair of lowest rank first then gives the tokenizer's ids.  That
+    holds if every token is the end of its own merges, so tokens that merges
+    never reach are left out.
+    """
+    spec, ending = json.loads(tokenizer.to_str()), tokenizer.model
+    spec["model"]["end_of_word_suffix"] = None
+    inner = Tokenizer.from_str(json.dumps(spec)).model
+    # A byte-level vocabulary writes printable bytes as themselves and the others as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {}
+    for token, rank in spec["model"]["vocab"].items():
+        body = token.removesuffix(SUFFIX)
+        reached = (inner if body == token else ending).tokenize(body)
+        if len(reached) == 1 and byte.keys() >= set(body):
+            ranks[bytes(map(byte.__getitem__, body)) + (b"" if body == token else END.encode())] = rank
+    return ranks
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a lower-casing BPE tokenizer whose words end in marked tokens.
+    """Token ids of whole texts from a lower-casing byte-level BPE tokenizer whose parts end in marked tokens.
 
-    Ids are little-endian unsigned 32-bit integers.  Words and their parts are
-    encoded once and then looked up; new parts are encoded together, and the
-    marked tokens tell where each one ends.
+    The ids, little-endian unsigned 32-bit integers, are those that the
+    tokenizer itself gives.  Texts are cut into its parts here and merged by
+    rank, which takes a small part of the time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.words, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_PARTS)
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        self.encoding = tiktoken.Encoding(path, pat_str=rf"[^{END}]+{END}", mergeable_ranks=byte_ranks(self.tokenizer),
+                                          special_tokens={})
 
     def __call__(self, text: str) -> bytes:
         if any(x in text for x in EXCEPTIONS):
-            return self.encode(text).tobytes()
-        words = text.split()
-        if new := self.words.missing(set(words)):
-            cut = [PARTS.findall(word.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", word))))
-                   for word in new]
-            if parts := self.parts.missing(set(chain.from_iterable(cut))):
-                ids = self.encode(" ".join(parts))
-                data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-                self.parts.ids.update(zip(parts, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-            self.words.ids.update((word, self.parts.joined(of)) for word, of in zip(new, cut))
-        return self.words.joined(words)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            # str.lower gives a sigma at a word's end another form, which the tokenizer doesn't.
+            lower = normalize("NFC", text).replace("Σ", "σ").lower()
+            ids = self.encoding.encode_ordinary(END.join(PARTS.findall(lower)) + END)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, which a worker keeps from task to task with all it remembers."""
+    """The tokenizer of a file, which a worker keeps from task to task."""
     return WordTokenizer(path)
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chorus.llm import archives, exact, html, language, lines, mixing, packing, simhash, topk, urls
 from chorus.llm.components import components
@@ -118,11 +119,10 @@ def vocabulary():
 
 
 def test_words_are_tokenized_like_whole_texts(vocabulary):
-    tokenizer = packing.WordTokenizer(vocabulary)
-    tokenizer.words.size = tokenizer.parts.size = 5  # forget often
+    tokenizer, whole = packing.WordTokenizer(vocabulary), Tokenizer.from_file(vocabulary)
     texts = [t for t in ODD if t] + ["Don't STOP,now!!  we'll 12 ΣΑΣ İx ½ ²", "<|endoftext|> a", "a\x1fb c\x85d　e"]
     for text in texts * 2:
-        assert tokenizer(text) == tokenizer.encode(text).tobytes(), text[:50]
+        assert np.frombuffer(tokenizer(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:50]
 
 
 def test_pieces_fill_sequences_without_gaps(spark, vocabulary):
@@ -130,9 +130,9 @@ def test_pieces_fill_sequences_without_gaps(spark, vocabulary):
     texts = ODD + [sentence(rng, rng.randrange(1, 60)) for _ in range(80)] + ["again and again"] * 40
     packed = packing.pack(packing.token_pieces(documents(spark, texts), vocabulary, length=64), length=64)
     rows = [r.asDict() for r in packed.collect()]
-    encoder = packing.WordTokenizer(vocabulary)
+    encoder = Tokenizer.from_file(vocabulary)
     for i, text in enumerate(texts):
-        ids = np.append(encoder.encode(text or ""), 1).astype("<u4")
+        ids = np.append(encoder.encode(text or "", add_special_tokens=False).ids, 1).astype("<u4")
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         assert [r["start"] for r in own] == list(range(0, len(ids), 64))
         assert [r["ids_crc32"] for r in own] == [zlib.crc32(ids[k:k + 64].tobytes()) for k in range(0, len(ids), 64)]
