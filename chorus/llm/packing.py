@@ -28,7 +28,7 @@ from chorus.llm.shared import in_small_batches
 from chorus.session import stored
 
 # How the tokenizer cuts a lower-cased text into parts that it encodes one by one.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+PARTS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
 # The suffix of tokens that end a part, and the byte that stands for it in ranks.
 SUFFIX, END = "</w>", "\0"
 # That byte, white space for PARTS but not for the tokenizer, and the start of its special tokens.
