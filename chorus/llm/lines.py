@@ -1,12 +1,14 @@
 """Removal of repeated passages by winnowing over line hashes.
 
 From every line on, the fewest lines that hold ``min_words`` words form a
-window.  Its smallest line hash is its fingerprint, so the same passage always
-selects the same one.  Windows with the same fingerprint and the same lines
-around it are matched to the first of them in document order.  A passage of
-more lines matches in every window inside it, so the matches join up to the
-whole repeated run, however far it extends to either side, and to nothing
-else.  Later runs are deleted, the first one stays.
+window, and so do the fewest up to every line.  A window's smallest line hash
+is its fingerprint, so the same passage always selects the same one.  Windows
+with the same fingerprint and the same lines around it are matched to the first
+of them in document order.  A passage of more lines matches in every window
+inside it.  The windows that start at its lines can stop short of its end, as
+the next one would reach beyond it; those that end at its lines cover the rest.
+Together they make up the whole repeated run and nothing else, whichever
+earlier texts have it.  Later runs are deleted, the first one stays.
 """
 
 from __future__ import annotations
@@ -20,28 +22,40 @@ WINDOW = "struct<words: bigint, around: bigint, fingerprint: bigint, last: int>"
 
 
 def windows(lines: Column, min_words: int) -> Column:
-    """For each line the window from there on: first and last line, fingerprint and a hash of all its lines.
+    """The windows from each line on and up to each line: first and last line, fingerprint and a hash of all lines.
 
-    Blank lines don't count.  Windows that the text's end cuts short are left
-    out.  A window has at most ``min_words`` lines, as each has a word.
+    Blank lines don't count.  Windows that the text's start or end cuts short
+    are left out, and one that is the shortest from both sides comes once.  A
+    window has at most ``min_words`` lines, as each has a word.
     """
     marks = F.filter(
         F.transform(lines, lambda line, at: F.struct(at.alias("line"), F.xxhash64(F.trim(line)).alias("hash"),
                                                      word_count(line).alias("words"))),
         lambda mark: mark["words"] > 0)
-    start = F.struct(F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(-1)).cast(WINDOW)
 
     def widen(window: Column, mark: Column) -> Column:
         wider = F.struct(window["words"] + mark["words"], F.xxhash64(window["around"], mark["hash"]),
                          F.least(window["fingerprint"], mark["hash"]), mark["line"]).cast(WINDOW)
         return F.when(window["words"] >= min_words, window).otherwise(wider)
 
-    def from_here(marks: Column) -> Column:
+    def from_each(marks: Column, seed: int) -> Column:
+        """Windows in the order of ``marks``; ``seed`` keeps the hashes of the two directions apart."""
+        start = F.struct(F.lit(0).cast("long"), F.lit(seed).cast("long"), F.lit(None).cast("long"), F.lit(-1)).cast(WINDOW)
         return F.transform(marks, lambda mark, at: F.struct(
-            mark["line"].alias("first"), F.aggregate(F.slice(marks, at + 1, min_words), start, widen).alias("window")))
+            mark["line"].alias("line"), mark["words"].alias("words"),
+            F.aggregate(F.slice(marks, at + 1, min_words), start, widen).alias("window")))
 
-    found = F.flatten(F.transform(F.array(marks), from_here))
-    return F.filter(found, lambda x: x["window"]["words"] >= min_words)
+    def found(marks: Column) -> Column:
+        onward = F.filter(from_each(marks, 0), lambda x: x["window"]["words"] >= min_words)
+        # Without its last line, a window that is also the shortest from its first line on has too few words.
+        back = F.filter(from_each(F.reverse(marks), 1), lambda x: x["window"]["words"] - x["words"] >= min_words)
+        place = lambda x, first, last: F.struct(first.alias("first"), last.alias("last"),
+                                                x["window"]["fingerprint"].alias("fingerprint"),
+                                                x["window"]["around"].alias("around"))
+        return F.concat(F.transform(onward, lambda x: place(x, x["line"], x["window"]["last"])),
+                        F.transform(back, lambda x: place(x, x["window"]["last"], x["line"])))
+
+    return F.flatten(F.transform(F.array(marks), found))
 
 
 def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
@@ -51,7 +65,7 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Da
     """
     found = (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("body"),
                          F.explode(windows(F.split(text, "\n"), min_words)).alias("w"))
-             .select("id", "body", "w.first", "w.window.last", "w.window.fingerprint", "w.window.around"))
+             .select("id", "body", "w.*"))
     key = ["fingerprint", "around"]
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "body", "first", "last")
     earliest = found.groupBy(*key).agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")

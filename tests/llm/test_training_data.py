@@ -198,6 +198,34 @@ def test_later_runs_go_and_short_ones_stay(spark):
     assert got[0]["fingerprint"] == "own"
 
 
+def test_runs_go_up_to_their_last_line(spark):
+    rng = random.Random(9)
+    long, short, next_one = sentence(rng, 60), sentence(rng, 30), sentence(rng, 10)
+    own = [sentence(rng, 30) for _ in range(5)]
+    texts = ["\n".join([own[0], long, own[1]]), "\n".join([long, short, next_one, own[2]]),
+             "\n".join([own[3], long, short, own[4]]), "\n".join([own[3], long, short, next_one]),
+             "\n".join([short, long]), "\n".join([next_one, short, own[2]])]
+    got = [r["text"] for r in lines.drop_repeated_runs(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "\n".join([short, next_one, own[2]]), "\n".join([own[3], own[4]]), "", short, texts[5]]
+
+
+def test_exactly_the_lines_of_earlier_passages_go(spark):
+    rng = random.Random(10)
+    pool = [sentence(rng, n) for n in (1, 2, 3, 4, 5, 6, 9, 12)]
+    texts = [[rng.choice(pool) for _ in range(rng.randrange(1, 9))] for _ in range(150)]
+    texts = [t for t in texts if len(set(t)) == len(t)]
+    earlier, expected = set(), []
+    for text in texts:
+        passages = [(i, j) for i in range(len(text)) for j in range(i + 1, len(text) + 1)
+                    if sum(len(line.split()) for line in text[i:j]) >= 10]
+        gone = {k for i, j in passages if tuple(text[i:j]) in earlier for k in range(i, j)}
+        expected.append("\n".join(line for k, line in enumerate(text) if k not in gone))
+        earlier |= {tuple(text[i:j]) for i, j in passages}
+    docs = documents(spark, ["\n".join(t) for t in texts])
+    got = [r["text"] for r in lines.drop_repeated_runs(docs, min_words=10).orderBy("doc_id").collect()]
+    assert got == expected and any(len(t) for t in got[-20:])
+
+
 # --- search ---
 
 def test_top_k_matches_all_scores(spark, monkeypatch):
