@@ -9,6 +9,7 @@ the page whose blocks are the main text.
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,6 +23,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HEADING = re.compile(r"h[1-6](?:\.|\Z)")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 # Elements whose content is not text of the page.
@@ -109,13 +111,23 @@ def blocks(html: str) -> list[Block]:
     return [b for b in found if b.text()]
 
 
+def region_of(content: list[tuple[str, ...]], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The deepest element around all content paths and the page's title, but nothing within an article or main.
+
+    A heading next to the element, or next to one around it, belongs to the
+    text as well, so the region then starts at the heading's parent.
+    """
+    region = os.path.commonprefix([path[:-1] for path in content + [x for x in headings if x[-1].startswith("h1")]])
+    whole = next((k for k, step in enumerate(region, 1) if step.split(".")[0] in ("article", "main")), len(region))
+    return min([region[:whole], *(x[:-1] for x in headings if x[:-1] == region[:len(x) - 1])], key=len)
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty for null or a page without text.
 
     Blocks that furniture surrounds never count.  Of the others, the paths
-    whose fused ratio reaches the threshold choose the region: the deepest
-    element that holds most of their text.  All its blocks belong to the main
-    text, short ones too.
+    whose fused ratio reaches the threshold choose the region that holds them
+    all.  All its blocks belong to the main text, short ones too.
     """
     texts = [(b.path, b.text()) for b in blocks(html or "") if not b.furniture]
     if not texts:
@@ -131,18 +143,7 @@ def main_text(html: str | None) -> str:
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = smooth[:, 0] * (1 + smooth[:, 1])
     content = [path for path, ratio in zip(nodes, fused) if ratio >= min(fused.std(), fused.max())]
-    weight = {path: nodes[path][1] for path in content}
-    region: tuple[str, ...] = ()
-    while True:
-        deeper: dict[tuple[str, ...], int] = {}
-        for path, length in weight.items():
-            if len(path) > len(region) + 1 and path[:len(region)] == region:
-                step = path[:len(region) + 1]
-                deeper[step] = deeper.get(step, 0) + length
-        best = max(deeper, key=deeper.__getitem__, default=None)
-        if best is None or deeper[best] < 0.6 * sum(weight.values()):
-            break
-        region = best
+    region = region_of(content, [path for path in nodes if path and HEADING.match(path[-1])])
     return "\n".join(text for path, text in texts if path[:len(region)] == region)
 
 

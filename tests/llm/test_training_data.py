@@ -322,6 +322,20 @@ def test_main_text_leaves_furniture():
                                     "Quoted words.")
 
 
+LONG = "A sentence of the article, with commas, and more of it."
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>Title</h1><p>{LONG}</p><ul>{f'<li>{LONG * 3}</li>' * 20}</ul><p>{LONG}</p></article>",
+    f"<article><h1>Title</h1><section id=a><p>{LONG * 30}</p></section><section id=b><p>{LONG}</p></section></article>",
+    f"<div><h1>Title</h1><div id=a><p>{LONG * 30}</p></div><div id=b><p>{LONG}</p></div></div>",
+    f"<div><div><h1>Title</h1></div><div id=a><h2>Part</h2><p>{LONG}</p></div></div>",
+    f"<div><h2>Title</h2><div id=a><p>{LONG}</p><p>{LONG}</p></div></div>",
+])
+def test_main_text_is_whole(page):
+    assert html.main_text(f"<body>{page}</body>").split() == re.sub("<[^>]*>", " ", page).split()
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>cut <b>short", "cut short"),
                                        ("<nav>only</nav>", ""), ("<p>a<br>b</p></div></p>c", "a b\nc"), ("<p>x</p>" * 3000, "\n".join("x" * 3000))])
 def test_odd_pages(page, text):
