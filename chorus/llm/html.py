@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 import numpy as np
@@ -35,26 +35,70 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var"}
 # Elements that hold page furniture or controls, never the article's own text.
-FURNITURE = {"nav", "footer", "aside", "form", "head", "button", "select", "menu", "dialog", "object", "svg", "math", "canvas",
+FURNITURE = {"nav", "footer", "aside", "head", "button", "select", "menu", "dialog", "object", "svg", "math", "canvas",
              "audio", "video"}
-# Words in class, id or role that mark the same in other elements.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsored|sponsor|promo|promoted|promotion|banner|comments?|"
-    r"commentlist|disqus|replies|discussion|respond|sidebar|side-?bar|widgets?|related|recommended|recommendations|nav|"
-    r"navbar|navigation|navigationlist|menu|breadcrumbs?|pagination|pager|footer|colophon|contentinfo|complementary|masthead|"
-    r"site-?header|page-?header|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|newsletter|subscribe|"
-    r"subscription|signup|login|social|share|sharing|toolbar|skip-?link|search|copyright|disclaimer)(?=$|[\s_-])", re.I)
+# Names in class, id or role that mark the same in other elements, also joined with each other or with a word of PLACES.
+NAMES = set("""ad ads advert adverts advertisement advertisements advertising sponsored sponsor promo promoted promotion banner
+    comment comments commentlist disqus replies discussion respond sidebar widget widgets related recommended recommendations
+    nav navbar navigation navigationlist menu breadcrumb breadcrumbs pagination pager footer colophon contentinfo complementary
+    masthead siteheader pageheader cookie cookies consent gdpr notice notices alert alerts popup modal overlay newsletter
+    subscribe subscription signup login social share sharing toolbar skiplink search copyright disclaimer""".split())
+PLACES = set("""top bottom left right main primary secondary site page post posts article articles entry global mobile sticky
+    google box block area wrap wrapper container section inner outer list item items links link buttons button icons bar form
+    slot unit text message panel region group row column col""".split())
+PAIRS = re.compile(r"\b(site|page|skip|side)[-_](header|link|bar)\b")
 # Start tags that end an open element of these names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
 
 
+def named_furniture(names: str) -> bool:
+    """Whether one of the names, taken whole, stands for furniture: ``sidebar-left`` does, ``no-sidebar`` does not."""
+    for name in PAIRS.sub(r"\1\2", names.lower()).split():
+        parts = {part for part in re.split("[-_]+", name) if part and not part.isdigit()}
+        if parts & NAMES and parts <= NAMES | PLACES:
+            return True
+    return False
+
+
+@dataclass
+class Mark:
+    """An element that looks like furniture: the next one around it, how many are, and the text it holds.
+
+    ``inside`` says whether it is part of an article or main, ``article``
+    whether it holds one with text.
+    """
+
+    around: Mark | None
+    depth: int
+    inside: bool
+    length: int = 0
+    article: bool = False
+    furniture: bool = True
+
+
+@dataclass(frozen=True)
+class Place:
+    """What surrounds a text.
+
+    ``furniture`` is an element that never holds main text, ``mark`` the next
+    one that only looks like furniture, ``article`` an article or main within
+    that mark, and ``doubtful`` the path of an article's section with a name of
+    furniture.
+    """
+
+    furniture: bool = False
+    mark: Mark | None = None
+    article: bool = False
+    doubtful: tuple[str, ...] = ()
+
+
 @dataclass
 class Block:
-    """Text between two block tags: its path, whether furniture surrounds it, and its parts."""
+    """Text between two block tags: its path, what surrounds it, and its parts."""
 
     path: tuple[str, ...]
-    furniture: bool
+    place: Place
     parts: list[str] = field(default_factory=list)
 
     def text(self) -> str:
@@ -68,13 +112,13 @@ def blocks(html: str) -> list[Block]:
     without one, so broken nesting costs no text.
     """
     found: list[Block] = []
-    opened: list[tuple[str, str, bool]] = []  # tag, path step, furniture
-    block = Block((), False)
+    opened: list[tuple[str, str, Place]] = []  # tag, path step, what it and those around it are
+    block = Block((), Place())
     position = 0
 
     def renew() -> Block:
         found.append(block)
-        return Block(tuple(step for _, step, _ in opened), bool(opened) and opened[-1][2])
+        return Block(tuple(step for _, step, _ in opened), opened[-1][2] if opened else Place())
 
     while token := TOKEN.search(html, position):
         block.parts.append(html[position:token.start()])
@@ -102,15 +146,59 @@ def blocks(html: str) -> list[Block]:
                 opened.pop()
             named = " ".join(a or b or c for _, a, b, c in NAMED.findall(token["attributes"]))
             inside_article = any(name == "article" for name, _, _ in opened)
-            furniture = (bool(opened) and opened[-1][2]) or tag in FURNITURE or (tag == "header" and not inside_article) or (
-                tag not in ("html", "body", "article", "main") and bool(MARKED.search(named)))
-            opened.append((tag, f"{tag}.{named}" if named else tag, furniture))
+            step, place = f"{tag}.{named}" if named else tag, opened[-1][2] if opened else Place()
+            if tag in FURNITURE or (tag == "header" and not inside_article):
+                place = replace(place, furniture=True)
+            elif tag in ("article", "main"):
+                place = replace(place, article=True)
+            elif tag == "form" or (tag not in ("html", "body") and named_furniture(named)):
+                if tag == "section" and inside_article:
+                    place = replace(place, doubtful=place.doubtful or (*(x for _, x, _ in opened), step))
+                elif not (HEADING.match(tag) and inside_article):
+                    place = replace(place, mark=Mark(
+                        place.mark, place.mark.depth + 1 if place.mark else 0, place.article), article=False)
+            opened.append((tag, step, place))
             block = renew()
     block.parts.append(html[position:])
     found.append(block)
     return [b for b in found if b.text()]
 
 
+def judge_marks(texts: list[tuple[Place, int]]) -> None:
+    """Clear the marks of elements that hold the page's main text, given the place and length of each text.
+
+    Within an article, that is an element with most of the page's text.
+    Elsewhere two of three must hold: it has most of the text, it has an
+    article or main, and there is none outside such elements.  So a thread of
+    comments stays furniture beside its article, however long.
+    """
+    marks: dict[int, Mark] = {}
+    articles: set[int | None] = set()  # the marks right around articles, None for an article without one
+    for place, length in texts:
+        mark = place.mark
+        if place.article:
+            articles.add(id(mark) if mark else None)
+        if mark:
+            mark.length += length
+            mark.article |= place.article
+        while mark and id(mark) not in marks:
+            marks[id(mark)] = mark
+            mark = mark.around
+    levels: dict[int, list[Mark]] = {}
+    for mark in sorted(marks.values(), key=lambda x: -x.depth):
+        levels.setdefault(mark.depth, []).append(mark)
+        if mark.around:
+            mark.around.length += mark.length
+            mark.around.article |= mark.article
+    total, outside = sum(length for _, length in texts), None in articles
+    for depth in sorted(levels):
+        for mark in levels[depth]:
+            most = 2 * mark.length > total
+            clear = (most and mark.inside) or most + mark.article + (not outside) >= 2
+            mark.furniture = not clear or bool(mark.around and mark.around.furniture)
+        outside = outside or any(id(mark) in articles for mark in levels[depth] if not mark.furniture)
+
+
 def region_of(content: list[tuple[str, ...]], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
     """The deepest element around all content paths and the page's title, but nothing within an article or main.
 
@@ -125,11 +213,16 @@ def region_of(content: list[tuple[str, ...]], headings: list[tuple[str, ...]]) -
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty for null or a page without text.
 
-    Blocks that furniture surrounds never count.  Of the others, the paths
+    Blocks that furniture surrounds never count.  A section of an article that
+    is only named like furniture counts if one of its paths reaches the
+    threshold.  Of the others, the paths
     whose fused ratio reaches the threshold choose the region that holds them
     all.  All its blocks belong to the main text, short ones too.
     """
-    texts = [(b.path, b.text()) for b in blocks(html or "") if not b.furniture]
+    found = [(b.path, b.text(), b.place) for b in blocks(html or "") if not b.place.furniture]
+    judge_marks([(place, len(text)) for _, text, place in found])
+    found = [x for x in found if not (x[2].mark and x[2].mark.furniture)]
+    texts = [(path, text) for path, text, _ in found]
     if not texts:
         return ""
     nodes: dict[tuple[str, ...], list[int]] = {}
@@ -143,6 +236,9 @@ def main_text(html: str | None) -> str:
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = smooth[:, 0] * (1 + smooth[:, 1])
     content = [path for path, ratio in zip(nodes, fused) if ratio >= min(fused.std(), fused.max())]
+    doubtful = {place.doubtful for _, _, place in found if place.doubtful}
+    dropped = {x for x in doubtful if not any(path[:len(x)] == x for path in content)}
+    texts = [(path, text) for path, text, place in found if place.doubtful not in dropped]
     region = region_of(content, [path for path in nodes if path and HEADING.match(path[-1])])
     return "\n".join(text for path, text in texts if path[:len(region)] == region)
 

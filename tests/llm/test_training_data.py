@@ -336,6 +336,25 @@ def test_main_text_is_whole(page):
     assert html.main_text(f"<body>{page}</body>").split() == re.sub("<[^>]*>", " ", page).split()
 
 
+@pytest.mark.parametrize("page", [
+    f'<div class="content no-sidebar"><article><h1>Title</h1><p>{LONG}</p></article></div>',
+    f'<div class="sidebar"><article><h1>Title</h1><p>{LONG}</p></article></div>',
+    f'<form action="/"><div class="share"><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div></form>',
+    f'<article><h1>Title</h1><p>By A. B.</p><div class="share"><p>{LONG}</p><p>{LONG}</p></div></article>',
+    f'<article><h1>Title</h1><p>{LONG}</p><section id="discussion"><h2>Discussion</h2><p>{LONG}</p></section></article>',
+    f'<article><p>{LONG}</p><h2 id="related-work">Related work</h2><p>{LONG}</p><h2 id="notice">Notice</h2><p>{LONG}</p></article>',
+])
+def test_names_of_furniture_cost_no_main_text(page):
+    assert html.main_text(f"<body>{page}</body>").split() == re.sub("<[^>]*>", " ", page).split()
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "sidebar-left", "site-header", "wide ad", "ad-300 x", "related_posts"])
+def test_furniture_beside_an_article_goes(name):
+    article = f"<article><h1>Title</h1><p>{LONG * 2}</p></article>"
+    page = f'<form>{article}<div class="{name}">{f"<p>{LONG}</p>" * 30}</div></form>'
+    assert html.main_text(page) == f"Title\n{LONG * 2}"
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>cut <b>short", "cut short"),
                                        ("<nav>only</nav>", ""), ("<p>a<br>b</p></div></p>c", "a b\nc"), ("<p>x</p>" * 3000, "\n".join("x" * 3000))])
 def test_odd_pages(page, text):
