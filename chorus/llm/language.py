@@ -82,11 +82,13 @@ class LanguageModel:
         return self.languages[order[0]], score, score < AMBIGUOUS
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 10_000) -> LanguageModel:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 10_000,
+          doc_id: str = "doc_id") -> LanguageModel:
     """Fit a model on labelled texts, null labels left out.
 
-    About ``rows_per_language`` texts of each language, chosen by hash, are
-    read whole: that bounds the cost of training at any input size.  The bit
+    About ``rows_per_language`` texts of each language are read whole: that
+    bounds the cost of training at any input size.  They are chosen by a hash of
+    id and text, so copies of a text are drawn one by one.  The bit
     classifiers are naive Bayes on trigram counts that Spark sums by language.
     A second look at the same texts tells how often each bit is right for
     each language, which weighs its loss.
@@ -97,8 +99,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << FEATURE_BITS, 0)), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, rows_per_language / sizes[k]))])
-    sample = stored(labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-                    .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)))
+    sample = stored(labelled.where(F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30)) < share[F.col(lang)] * (1 << 30))
+                    .select(F.col(text).alias("text"), F.col(lang).alias("lang")))
     place = {k: i for i, k in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,15 @@ def test_language_of_held_out_texts(spark):
     assert language.train(docs.limit(0)).predict("bato") == ("und", 0.0, True)
 
 
+def test_training_sample_keeps_its_size_with_copies(spark, monkeypatch):
+    sizes, stored = [], language.stored
+    monkeypatch.setattr(language, "stored", lambda sample: sizes.append(sample.groupBy("text").count().collect()) or stored(sample))
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'one text', concat('text ', id)) AS text", "'aa' AS lang")
+    language.train(docs, rows_per_language=600)
+    found = {r["text"]: r["count"] for r in sizes[0]}
+    assert 150 < found["one text"] < 250 and 500 < sum(found.values()) < 700
+
+
 @pytest.mark.parametrize("classes", [2, 4, 6, 30])
 def test_codewords_differ(classes):
     code = language.codewords(classes)
