@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import archives, exact, html, language, lines, mixing, packing, simhash, topk, urls
+from chorus.llm import (alignment, archives, exact, html, language, lines, manifest, mixing, packing, quality, simhash,
+                        topk, urls)
 from chorus.llm.shared import in_small_batches
 from chorus.session import run_dir
 from chorus.sources.tables import table_path
@@ -20,6 +21,7 @@ SEQUENCE_LENGTH = 4096
 SHINGLE_WORDS, MAX_BITS = 3, 2
 SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
 NEIGHBOURS, QUERY_STEP = 5, 50
+GOOD_SCORE = 0.3
 URL_RULES = [
     urls.Rule(urls.ALLOW, "com"), urls.Rule(urls.BLOCK, "example.com", "/en/"),
     urls.Rule(urls.ALLOW, "www.example.com", "/en/"), urls.Rule(urls.BLOCK, "net", "/es/"),
@@ -27,9 +29,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_path() -> str:
-    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +102,43 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return (in_small_batches(pages(spark, root)).select("page_id", "url", html.main_text_column("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document; every fifth document is kept from training."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(table_path(root, "labels"))
+    model = quality.train(docs.where(~language.held_out("doc_id")), labels)
+    return (in_small_batches(docs)
+            .select("doc_id", language.held_out("doc_id").alias("held_out"), quality.quality("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof of being in the dataset, with one tree per language and one over the languages.
+
+    To show that a proof finds changed rows, documents whose id's CRC-32 is
+    divisible by 7 are presented with one character more in ``n_chars``.
+    """
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = documents(spark, root).select(
+        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-")).alias("tree"), "doc_id", leaf(F.col("n_chars")).alias("digest"),
+        F.when(changed, leaf(F.col("n_chars").cast("bigint") + 1)).alias("presented"))
+    trees = manifest.build_manifest(rows, "doc_id")
+    dataset = manifest.build_manifest(
+        trees.roots().select(F.lit("").alias("tree"), F.col("tree").alias("language"), F.col("root").alias("digest")), "language")
+    whole = dataset.proofs().join(dataset.roots(), "tree").select(
+        F.col("language").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("proof").alias("above"))
+    proof = manifest.check_proofs(F.coalesce("presented", "digest"), F.concat("proof", "above"))
+    return (trees.proofs().join(whole, "tree").withColumn("checked", proof)
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.col("checked.siblings").alias("proof_sha256"),
+                    F.col("checked.root").alias("folded_root"), (F.col("checked.root") == F.col("root")).alias("verified")))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return alignment.align_tokens(documents(spark, root), tokenizer_path("byte_bpe_50k.json"),
+                                  tokenizer_path("piece_bpe_32k.model"))
