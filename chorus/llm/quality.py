@@ -86,18 +86,18 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(total / count, -30, 30))))
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 16, epochs: int = 5,
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 16, steps: int = 20_000,
         rate: float = 0.1, seed: int = 7) -> QualityModel:
     """Train vectors of ``size`` numbers on texts, each given as its places and how often it has them.
 
     Each step moves the text's mean vector by ``rate`` times its gradient,
-    however many words the text has.  The rate falls to zero over the epochs.
+    however many words the text has.  All texts are used in turn, as often as
+    ``steps`` allows, while the rate falls to zero.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (1 << FEATURE_BITS, size)).astype(np.float32)
     layer = np.zeros((size, 2), np.float32)
-    steps = epochs * len(texts)
-    order = np.concatenate([rng.permutation(len(texts)) for _ in range(epochs)]) if steps else []
+    order = np.concatenate([rng.permutation(len(texts)) for _ in range(-(-steps // len(texts)))])[:steps] if texts else []
     for step, k in enumerate(order):
         places, counts = texts[k]
         share = (counts / counts.sum()).astype(np.float32)
