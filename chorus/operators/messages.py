@@ -18,9 +18,8 @@ from chorus.schemas import POST_FIELDS, SCORED_FIELDS
 TEXT_FIELDS = ("tweet_id", "user_name", "user_id", "tweet_body", "tags")
 MESSAGE_META = ("partition", "offset", "timestamp")
 
-# JSON types a text field may hold: a string or a number (its text is kept),
-# or null (VOID).  BIGINT, DOUBLE and DECIMAL(p,s) are the number types.
-_TEXT_TYPES = ("STRING", "BIGINT", "DOUBLE", "VOID")
+# JSON's number types as a VARIANT names them: BIGINT, DOUBLE and DECIMAL(p,s).
+_NUMBER_TYPE = r"^(BIGINT|DOUBLE|DECIMAL.*)$"
 # Accepted spellings of a post time, always in UTC, as pattern and format:
 # "2026-03-04 16:00:05+00:00" and "2026-03-04T16:00:05.000Z".
 TIME_SPELLINGS = {
@@ -58,6 +57,17 @@ def parse_object(text: Column) -> Column:
     return F.when(alone & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def written_number(field: str, value: Column) -> Column:
+    """A number field of the JSON in ``_text`` as it is written there, given the text of its ``value``.
+
+    Spark's JSON functions write 1.50 as 1.5.  An inner object may have a
+    field of the same name, so the value decides which number is meant.
+    """
+    numbers = F.regexp_extract_all("_text", F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(1)), value)
+
+
 def with_fields(messages: DataFrame, fields, time_field: str = "created_at",
                 bool_field: str = "retweet") -> DataFrame:
     """Parse each value once and extract every field's JSON type and text once.
@@ -67,28 +77,34 @@ def with_fields(messages: DataFrame, fields, time_field: str = "created_at",
     so the acceptance checks read these columns instead of re-parsing the
     value inside a pushed-down filter.  For each field ``f``: ``_t_f`` is its
     JSON type (null when missing, ``VOID`` for JSON null) and ``_s_f`` its
-    text; the time field is also parsed (``_p_``) and the flag read as a
-    boolean (``_b_``).
+    text, for a number as it is written; the time field is also parsed (``_p_``)
+    and the flag read as a boolean (``_b_``).
     """
     text = messages.select("*", F.inline(F.array(F.struct(decode_value(F.col("value")).alias("_text")))))
-    parsed = text.select("*", F.inline(F.array(F.struct(parse_object(F.col("_text")).alias("_doc"))))).drop("_text")
+    parsed = text.select("*", F.inline(F.array(F.struct(parse_object(F.col("_text")).alias("_doc")))))
     d = F.col("_doc")
     items = [F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False)).alias("_object")]
     for f in fields:
-        items.append(F.schema_of_variant(F.variant_get(d, f"$.{f}", "variant")).alias(f"_t_{f}"))
-        items.append(F.try_variant_get(d, f"$.{f}", "string").alias(f"_s_{f}"))
+        kind = F.schema_of_variant(F.variant_get(d, f"$.{f}", "variant"))
+        text_of = F.try_variant_get(d, f"$.{f}", "string")
+        items.append(kind.alias(f"_t_{f}"))
+        items.append(F.when(F.regexp_like(kind, F.lit(_NUMBER_TYPE)), written_number(f, text_of)).otherwise(text_of)
+                     .alias(f"_s_{f}"))
     items.append(parse_time_text(F.try_variant_get(d, f"$.{time_field}", "string")).alias(f"_p_{time_field}"))
     items.append(F.try_variant_get(d, f"$.{bool_field}", "boolean").alias(f"_b_{bool_field}"))
-    return parsed.select("*", F.inline(F.array(F.struct(*items)))).drop("_doc")
+    return parsed.select("*", F.inline(F.array(F.struct(*items)))).drop("_doc", "_text")
 
 
 def _type(name: str) -> Column:
     return F.col(f"_t_{name}")
 
 
+def _number(name: str) -> Column:
+    return F.regexp_like(_type(name), F.lit(_NUMBER_TYPE))
+
+
 def _text_ok(name: str) -> Column:
-    t = _type(name)
-    return t.isNull() | t.isin(*_TEXT_TYPES) | t.startswith("DECIMAL")
+    return _type(name).isNull() | _type(name).isin("STRING", "VOID") | _number(name)
 
 
 def _time_state(name: str):
@@ -137,14 +153,14 @@ def parse_scored(messages: DataFrame) -> DataFrame:
     """Parse scored messages into typed records plus ``_accepted``.
 
     Required: ``tweet_id`` and ``user_id`` (string or number), ``retweet``
-    (boolean), ``created_at`` (a time text) and ``score`` (a JSON string
-    holding a finite decimal number).  ``user_name``, ``tweet_body`` and
+    (boolean), ``created_at`` (a time text) and ``score`` (a finite decimal
+    number, as a JSON number or in a JSON string).  ``user_name``, ``tweet_body`` and
     ``tags`` may be missing or null.
     """
     df = with_fields(messages, SCORED_FIELDS)
     time_ok, time_value = _time_state("created_at")
     bool_ok, bool_value = _bool_state("retweet")
-    score_text = F.when(_type("score") == "STRING", F.col("_s_score"))
+    score_text = F.when((_type("score") == "STRING") | _number("score"), F.col("_s_score"))
     score_ok = (F.regexp_like(score_text, F.lit(DECIMAL_TEXT))
                 & (F.abs(score_text.try_cast("double")) < F.lit(float("inf"))))
     required = [F.col(f"_s_{f}").isNotNull() & _text_ok(f) for f in ("tweet_id", "user_id")]

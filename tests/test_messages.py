@@ -54,6 +54,22 @@ def test_scored_parsing_requires_fields_and_a_decimal_score(spark):
     assert set(ok) == {0, 5} and ok[0].score == -0.1207 and ok[5].tags == "A" and ok[0].tags is None
 
 
+def test_numbers_keep_their_spelling(spark):
+    value = b'{"other": {"tweet_id": 7}, "tweet_id": 1.50, "user_id": 1e5, "user_name": -0, "tweet_body": 12345678901234567890123456789012345678901}'
+    row = M.accepted(M.parse_posts(msgs(spark, [value]))).first()
+    assert (row.tweet_id, row.user_id, row.user_name) == ("1.50", "1e5", "-0")
+    assert row.tweet_body == "12345678901234567890123456789012345678901"
+
+
+@pytest.mark.parametrize("score,expected", [
+    ("-0.1207", -0.1207), ("0", 0.0), ("1e2", 100.0), ("1e999", None), ("true", None), ("null", None), ("[0.5]", None),
+])
+def test_score_may_be_a_json_number(spark, score, expected):
+    value = ('{"tweet_id":"1","user_id":"2","retweet":false,"created_at":"2026-03-04T16:00:05.000Z","score":%s}' % score)
+    row = M.parse_scored(msgs(spark, [value.encode()])).first()
+    assert (row["_accepted"], row["score"]) == (expected is not None, expected)
+
+
 def test_encoded_posts_parse_back(spark):
     posts = spark.createDataFrame(
         [("1", dt.datetime(2022, 4, 1, 16, 0, 5), "ann", "7", True, 'say "hi", ok', None),
