@@ -33,3 +33,11 @@ def lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 def modifiers(spark: SparkSession, root: str) -> DataFrame:
     return T.read_modifiers(spark, T.table_path(root, "modifiers"))
+
+
+def idioms(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_idioms(spark, T.table_path(root, "idioms"))
+
+
+def emoji(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_emoji(spark, T.table_path(root, "emoji"))

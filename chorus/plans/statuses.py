@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from chorus.functions.keywords import search_text, tag_all, tag_first, tracks
 from chorus.functions.text import clean_text as clean_expr
 from chorus.functions.text import full_text, retweet_flag
-from chorus.operators import ingest
+from chorus.operators import ingest, replay
 from chorus.operators.panels import window_start
+from chorus.operators.sentiment import Scorer
 from chorus.operators.sentiment import score_sentiment as score_op
 from chorus.plans import inputs
 from chorus.plans.params import FIRST_POSTS, KEYWORDS
@@ -69,6 +70,32 @@ def score_statuses(spark: SparkSession, root: str) -> DataFrame:
     return distinct_statuses(scored.select("id_str", "score"))
 
 
+def rescore_with_idioms_and_emoji(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses whose score changes when idioms and emoji count, with both scores."""
+    words, modifiers = inputs.lexicon(spark, root), inputs.modifiers(spark, root)
+    wider = Scorer(words, modifiers, idioms=inputs.idioms(spark, root), emoji=inputs.emoji(spark, root))
+    cleaned = inputs.statuses(spark, root).select("id_str", clean_expr(full_text()).alias("clean_text"))
+    scored = wider.apply(Scorer(words, modifiers).apply(cleaned, "clean_text", "old_score"), "clean_text", "new_score")
+    # The filter stays above the aggregate that removes copies, so a status is scored once by each scorer.
+    return distinct_statuses(scored.select("id_str", "old_score", "new_score")).where("old_score != new_score")
+
+
+def trend_runs_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Per place, day and tag, the posts of a producer that restarts at every trend fetch, and their mean score."""
+    posts = ingest.filter_language(inputs.statuses(spark, root)).where(F.col("created_at").isNotNull())
+    posts = posts.select("id_str", "created_at", full_text().alias("body"), F.col("user.screen_name").alias("user_name"))
+    # A score is null exactly when the text is.
+    tagged = replay.tag_by_runs(posts.where(F.col("body").isNotNull()), replay.producer_runs(inputs.trend_snapshots(spark, root)))
+    # Copies of a status and its other places go before the costly score.
+    texts = tagged.groupBy("id_str").agg(F.first("created_at").alias("created_at"), F.first("body").alias("body"),
+                                         F.collect_set(F.struct("woeid", "tag")).alias("places"))
+    scored = score_op(texts.withColumn("clean_text", clean_expr("body")), inputs.lexicon(spark, root),
+                      inputs.modifiers(spark, root), column="clean_text")
+    return (scored.select("created_at", "score", F.inline("places"))
+            .groupBy("woeid", F.to_date("created_at").alias("day"), "tag")
+            .agg(F.count("*").alias("n"), F.avg("score").alias("mean_score")))
+
+
 def track_keyword_statuses(spark: SparkSession, root: str, keywords=KEYWORDS) -> DataFrame:
     """Statuses the service's track filter lets through (any language)."""
     df = inputs.statuses(spark, root)

@@ -104,3 +104,5 @@ POINT_FIELDS = [f.name for f in POINT.fields]
 
 LEXICON = StructType([StructField("token", StringType()), StructField("valence", DoubleType())])
 MODIFIERS = StructType([StructField("token", StringType()), StructField("kind", StringType())])
+IDIOMS = StructType([StructField("phrase", StringType()), StructField("valence", DoubleType())])
+EMOJI = StructType([StructField("symbol", StringType()), StructField("description", StringType())])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.schemas import LEXICON, MESSAGE, MODIFIERS, POINT, STATUS, TREND_SNAPSHOT
+from chorus.schemas import EMOJI, IDIOMS, LEXICON, MESSAGE, MODIFIERS, POINT, STATUS, TREND_SNAPSHOT
 from chorus.session import ensure_utc
 
 
@@ -62,6 +62,16 @@ def read_modifiers(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark, False).schema(MODIFIERS).parquet(path)
 
 
+def read_idioms(spark: SparkSession, path: str) -> DataFrame:
+    """The valences of phrases."""
+    return _reader(spark, False).schema(IDIOMS).parquet(path)
+
+
+def read_emoji(spark: SparkSession, path: str) -> DataFrame:
+    """What emoji show, in words."""
+    return _reader(spark, False).schema(EMOJI).parquet(path)
+
+
 def read_points(spark: SparkSession, path: str, stream: bool = False, start=None, stop=None,
                 **options: str) -> DataFrame:
     """The point store (a Parquet table, possibly partitioned by day and batch).

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from chorus.operators.sentiment import score_sentiment, score_sentiment_by_join
+from chorus.operators.sentiment import Scorer, longest_of, score_sentiment, score_sentiment_by_join
 
 # A word table made up for these tests.
 WORDS = [("good", 2.0), ("love", 3.2), ("bad", -2.5), ("awful", -3.0), ("Nice", 9.0), (":)", 1.5)]
@@ -64,3 +66,42 @@ def test_both_plans_take_the_greatest_entry_of_a_repeated_token(spark):
     inline = sorted(r.score for r in score_sentiment(posts, words, mods).collect())
     joined = sorted(r.score for r in score_sentiment_by_join(posts, words, mods).collect())
     assert inline == joined == [0.5423, 0.5849]
+
+
+# Idioms and emoji made up for these tests; phrases overlap, and emoji begin alike.
+IDIOMS = [("not bad", 1.3), ("not bad at all", 1.9), ("at all costs", -1.0), ("good grief", -1.1)]
+EMOJI = [("❤", "heart"), ("❤\ufe0f", "love"), ("\U0001f1fa\U0001f1f8", "good flag"), ("\U0001f1f8\U0001f1ea", "bad flag")]
+
+
+@pytest.mark.parametrize("text,same_as", [
+    ("not bad", [("x", 1.3)]), ("Not bad, at all", [("x", 1.9)]),
+    ("not bad at all costs", [("x", 1.9), (None, 0)]),          # the longest from the left; costs stays alone
+    ("not  bad at home", [("x", 1.3), (None, 0), (None, 0)]),
+    ("NOT BAD game", [("X", 1.3), (None, 0)]),                  # the phrase is upper-case, the rest is not
+    ("NOT bad game", [("x", 1.3), (None, 0)]),
+    ("not good grief", [("not", None), ("x", -1.1)]),           # a negator before an idiom
+    ("notbad", [(None, 0)]), ("why not", [(None, 0), ("not", None)]),
+    ("a❤b", [(None, 0)] * 3), ("a❤\ufe0fb", [(None, 0), ("love", None), (None, 0)]),
+    ("\U0001f1fa\U0001f1f8\U0001f1ea\U0001f1f8", [("good", None), (None, 0), (None, 0)]),  # pairs from the left
+    ("", []), (None, None),
+])
+def test_idioms_and_emoji_score_as_one_word_would(spark, tables, text, same_as):
+    lex, mods = tables
+    idioms, emoji = spark.createDataFrame(IDIOMS, "phrase string, valence double"), spark.createDataFrame(
+        EMOJI, "symbol string, description string")
+    valences = {w.lower(): v for w, v in same_as or [] if w and v is not None}
+    words = lex.unionByName(spark.createDataFrame([(w, v) for w, v in valences.items()], "token string, valence double"))
+    plain = None if same_as is None else " ".join(w or "zzz" for w, _ in same_as)
+    row = spark.createDataFrame([(text, plain)], "text string, plain string")
+    row = Scorer(lex, mods, idioms=idioms, emoji=emoji).apply(row, "text", "got")
+    got = Scorer(words, mods).apply(row, "plain", "expected").first()
+    assert got["got"] == got["expected"]
+
+
+def test_longest_of_matches_like_trying_every_word():
+    words = ["a", "ab", "abc d", "b", "c++", "❤", "❤\ufe0f"]
+    pattern = re.compile(re.sub(r"\\x\{(\w+)\}", lambda m: re.escape(chr(int(m[1], 16))), longest_of(words)))
+    for text in ("abc d", "abc", "ab", "ax", "c++", "c+", "❤\ufe0f", "❤x", "d"):
+        expected = max((w for w in words if text.startswith(w)), key=len, default=None)
+        found = pattern.match(text)
+        assert (found and found[0]) == expected, text
