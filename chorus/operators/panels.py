@@ -77,9 +77,12 @@ def score_histogram(points: DataFrame, bins: int = BINS, bounds: tuple[float, fl
             (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
             (F.lit(lo0) + F.col("bin") * F.lit(width)).alias("hi"),
             "n")
-    # One pass: count points per (tag, score value) first, then take each tag's
-    # range from those counts with a grouped aggregate.
-    values = points.groupBy("tag", "score").agg(F.count(F.lit(1)).alias("_c"))
+    return histogram_of_counts(points.groupBy("tag", "score").agg(F.count(F.lit(1)).alias("n")), bins)
+
+
+def histogram_of_counts(values: DataFrame, bins: int = BINS) -> DataFrame:
+    """The histogram over each tag's observed range, from ``n`` points per ``(tag, score)``."""
+    values = values.withColumnRenamed("n", "_c")
     ranges = values.groupBy(F.col("tag").alias("_tag")).agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
     ranged = (values.join(ranges, F.col("tag").eqNullSafe(F.col("_tag")))
               .withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(float(bins))))

@@ -6,15 +6,21 @@ cluster's shared one, and returns what a later job would read there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
 from chorus.plans import consumer, inputs, loader, producer, statuses
 from chorus.plans.params import PLACE
 from chorus.session import run_dir
 from chorus.sources import tables as T
+from chorus.sources.store import PointStore
 from chorus.streaming.jobs import read_post_folder, read_scored_text
 
+IMPORT_TASKS = 16
+
 
 def publish_trending_posts(spark: SparkSession, root: str, woeid: int = PLACE) -> DataFrame:
     """Publish a place's trending posts as messages; return the posts they hold."""
@@ -59,3 +65,16 @@ def check_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the unusable statuses; return every status with its reason, null when usable."""
     statuses.run_validate_statuses(spark, T.table_path(root, "statuses"), run_dir(spark, "unusable_statuses"))
     return statuses.validate_statuses(spark, root)
+
+
+def compact_point_store(spark: SparkSession, root: str) -> DataFrame:
+    """Import the stored points as many small files, merge each day's files, and describe the days as read back."""
+    store = PointStore(spark, run_dir(spark, "point_store"))
+    # Rows of a load batch stay together, and every task leaves a file for each day, as loaders do.
+    store.import_points(inputs.sentiment_points(spark, root).repartition(IMPORT_TASKS, "batch_id"))
+    store.compact()
+    days = store.points().groupBy("day").agg(F.count("*").alias("rows"), F.count_distinct("batch_id").alias("batches"),
+                                             F.count_distinct("measurement", "tag", "time").alias("points"))
+    files = [(dt.date.fromisoformat(day), sum(paths.values())) for day, paths in store.current()["tables"]["points"].items()]
+    return days.join(F.broadcast(spark.createDataFrame(files, "day date, files bigint")), "day").select(
+        "day", "rows", "batches", "points", "files")

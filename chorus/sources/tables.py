@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chorus.schemas import EMOJI, IDIOMS, LEXICON, MESSAGE, MODIFIERS, POINT, STATUS, TREND_SNAPSHOT
 from chorus.session import ensure_utc
+from chorus.sources.store import PointStore
 
 
 def table_path(root: str, name: str) -> str:
@@ -74,12 +75,13 @@ def read_emoji(spark: SparkSession, path: str) -> DataFrame:
 
 def read_points(spark: SparkSession, path: str, stream: bool = False, start=None, stop=None,
                 **options: str) -> DataFrame:
-    """The point store (a Parquet table, possibly partitioned by day and batch).
+    """Stored points: those of a point store, or of a plain Parquet table.
 
     With ``start`` and ``stop`` only points in ``[start, stop)`` are read; the
     matching ``day`` range prunes partitions outside it.
     """
-    df = _reader(spark, stream).schema(POINT).options(**options).parquet(path)
+    store = PointStore(spark, path)
+    df = store.points() if store.exists() else _reader(spark, stream).schema(POINT).options(**options).parquet(path)
     if start is not None and stop is not None:
         from chorus.operators.points import time_range
 
@@ -87,22 +89,9 @@ def read_points(spark: SparkSession, path: str, stream: bool = False, start=None
     return df
 
 
-def write_points(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write points to the store, partitioned by batch and day.
-
-    A batch has a folder of its own that is overwritten whole, so a re-run
-    leaves nothing of the earlier run, also if it has fewer days or no points.
-    Without ``batch_id`` the rows carry their own, and the batches' days that
-    they hold are replaced.
-    """
-    if batch_id is None:
-        (df.select(*[f.name for f in POINT.fields]).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "day").parquet(path))
-        return
-    (df.select(*[f.name for f in POINT.fields if f.name != "batch_id"]).write
-     .mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(f"{path}/batch_id={batch_id}"))
+def write_points(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a load batch to the point store at ``path``; a re-run replaces all that the batch wrote before."""
+    PointStore(df.sparkSession, path).load(df, batch_id)
 
 
 def write_posts(posts: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:

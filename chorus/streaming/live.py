@@ -1,99 +1,174 @@
-"""Live dashboard panels, kept as tables while points stream in.
+"""Live dashboard panels, kept as stored tables while points stream in.
 
-Every micro-batch stores its points first.  It then recomputes, from the
-stored points of the days it touched, only the (tag, window) pairs it has
-points for, late ones and replacements included, and replaces their rows in
-the window table.  The totals and histograms of the touched tags follow from
-the window table.  All the work is ordinary aggregation: a burst on a busy tag
-is reduced by the store's upsert before it is shuffled, and nothing is held in
-memory between micro-batches.
+The panels of a micro-batch follow from its difference.  A window's table row
+holds the points that survive the store's upsert, so a batch's points meet
+only those of their own windows.  What the windows lose and gain then changes
+the tag's counts per score, and totals and histograms follow from these counts.
+No step reads the points or windows of the past.
 
-A micro-batch that runs again writes the same rows to the same places.
+All tables, the stored points among them, change by one commit that also
+names the micro-batch.  So readers never see half a batch, and a micro-batch
+that runs again after its commit changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from chorus.operators import messages as M
 from chorus.operators import panels as P
-from chorus.operators.points import _ts, filter_measurement, latest_points, time_range
+from chorus.operators.points import _ts, drop_untagged, filter_measurement, latest_points, time_range, to_points
 from chorus.schemas import POINT
-from chorus.session import stored
+from chorus.sources import tables as T
+from chorus.sources.store import PointStore
 from chorus.streaming.jobs import DEFAULT_TRIGGER, _start
 
-# The panel tables: their columns, the last one naming the partition.
+# The panel tables' columns; ``part`` names the partition.  ``scores`` is what totals and histograms follow from.
 TABLES = {
-    "windows": "tag string, wstart long, n long, total double, scores array<double>, day date",
-    "totals": "tag string, n long, part int",
-    "histograms": "tag string, bin long, lo double, hi double, n long, part int",
+    "windows": "tag string, wstart long, n long, total double, "
+               "points array<struct<time timestamp, tweet_id string, batch_id long, score double>>, part long",
+    "scores": "tag string, score double, n long, part long",
+    "totals": "tag string, n long, part long",
+    "histograms": "tag string, bin long, lo double, hi double, n long, part long",
 }
-# Tables by tag are split into so many partitions, so a batch rewrites those of its tags.
-TAG_PARTS = 16
+# Tables by tag are split into so many partitions, and windows by stretches of so many seconds.
+TAG_PARTS, STRETCH = 16, 6 * 3600
+EPOCH = "panels"
 
 
-def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A maintained panel table: ``windows``, ``totals`` or ``histograms``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}")
+def _read(store: PointStore, name: str, parts: Sequence[int] | None = None, record: dict | None = None) -> DataFrame:
+    return store.read(name, StructType.fromDDL(TABLES[name]), parts, record)
+
 
+def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A maintained panel table: ``windows``, ``scores``, ``totals`` or ``histograms``."""
+    return _read(PointStore(spark, folder), name)
 
-def _replace(folder: str, name: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in place of the table's rows that have the keys in ``touched``.
 
-    Only the partitions of the touched keys are read and written.
-    """
-    table = read_panel(rows.sparkSession, folder, name)
-    part = table.columns[-1]
-    parts = [r[0] for r in touched.select(part).distinct().collect()]
-    others = table.where(F.col(part).isin(parts)).join(touched, touched.columns, "left_anti")
-    whole = stored(others.select(*table.columns).unionByName(rows.select(*table.columns)))
-    (whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(f"{folder}/{name}"))
+def _parts(df: DataFrame) -> list[int]:
+    return [r["part"] for r in df.select("part").distinct().collect()]
 
 
-def update_panels(batch: DataFrame, batch_id: int, folder: str, start, stop, every: int = 60) -> None:
-    """Store one batch of points and bring the panel tables in ``folder`` up to date.
+def update_panels(batch: DataFrame, batch_id: int, folder: str, start, stop, every: int = 60,
+                  store: PointStore | None = None, by_batch: bool = True) -> None:
+    """Store one batch of points and bring the panel tables in ``folder`` up to date, in one commit.
 
-    ``every`` must divide a day, so that a window lies within one.
+    ``every`` must divide ``STRETCH``.  Without ``by_batch`` the load batch
+    doesn't decide which of two points with the same tag, time and post stays,
+    only their scores do.
     """
-    spark, micros = batch.sparkSession, F.unix_micros("time")
-    wstart = (micros - F.pmod(micros, F.lit(every * 1_000_000))).alias("wstart")
-    part = F.pmod(F.xxhash64("tag"), F.lit(TAG_PARTS)).cast("int").alias("part")
-    # The points keep the load batch that wrote them, which decides between replays.
-    (time_range(filter_measurement(batch), start, stop).withColumn("day", F.to_date("time"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(f"{folder}/points/epoch={batch_id}"))
-    points = spark.read.schema(StructType([*POINT.fields, StructField("epoch", LongType())])).parquet(f"{folder}/points")
-    touched = stored(points.where(F.col("epoch") == batch_id).select("tag", wstart, "day").distinct())
-    days = [r.day for r in touched.select("day").distinct().collect()]
-    if not days:
+    store = store or PointStore(batch.sparkSession, folder)
+    record = store.current()
+    if record["epochs"].get(EPOCH, -1) >= batch_id:
         return
-    again = (points.where(F.col("day").isin(days)).withColumn("wstart", wstart)
-             .join(touched, ["tag", "wstart", "day"], "left_semi").drop("wstart"))
-    windows = (latest_points(again, carry=("score", "day")).groupBy("tag", wstart, "day")
-               .agg(F.count("score").alias("n"), F.sum("score").alias("total"), F.collect_list("score").alias("scores")))
-    _replace(folder, "windows", touched, windows)
-    tags = touched.select("tag", part).distinct()
-    own = read_panel(spark, folder, "windows").join(tags, "tag", "left_semi")
-    _replace(folder, "totals", tags, own.groupBy("tag").agg(F.sum("n").alias("n")).select("*", part))
-    scores = own.select("tag", F.explode("scores").alias("score"))
-    _replace(folder, "histograms", tags, P.score_histogram(scores).select("*", part))
+    micros = F.unix_micros("time")
+    wstart = micros - F.pmod(micros, F.lit(every * 1_000_000))
+    keys = ["part", "tag", "wstart"]
+    wanted = time_range(filter_measurement(batch), start, stop).select(*POINT.names)
+    if not by_batch:
+        wanted = wanted.withColumn("batch_id", F.lit(None).cast("long"))
+    changed = {"points": store.write("points", batch.select(*POINT.names), "day")}
+    loads = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+
+    # Survivors of the batch meet those of the same windows.
+    fresh = (latest_points(wanted, carry=("tweet_id", "batch_id", "score")).withColumn("wstart", wstart)
+             .withColumn("part", F.floor(F.col("wstart") / (STRETCH * 1_000_000)))
+             .select(*keys, "time", "tweet_id", "batch_id", "score").persist())
+    try:
+        touched = fresh.select(*keys).distinct()
+        stretches = _parts(fresh)
+        windows = _read(store, "windows", stretches, record)
+        before = windows.join(touched, keys, "left_semi").select(*keys, F.inline("points"))
+        best = F.max(F.struct(F.length("tweet_id").alias("length"), "tweet_id", "batch_id", "score"))
+        after = (before.unionByName(fresh).groupBy(*keys, "time").agg(best.alias("best"))
+                 .groupBy(*keys).agg(F.count("best.score").alias("n"), F.coalesce(F.sum("best.score"), F.lit(0.0)).alias("total"),
+                                     F.collect_list(F.struct("time", "best.tweet_id", "best.batch_id", "best.score"))
+                                     .alias("points"))).persist()
+        whole = windows.join(touched, keys, "left_anti").unionByName(after)
+        changed["windows"] = store.write("windows", whole.repartition("part"), "part")
+
+        # What the windows gain and lose changes the counts per score of their tags.
+        part = F.pmod(F.xxhash64("tag"), F.lit(TAG_PARTS)).alias("part")
+        gained = after.select(*keys, F.inline("points")).select("tag", "score", F.lit(1).alias("n"))
+        lost = before.select("tag", "score", F.lit(-1).alias("n"))
+        difference = (gained.unionByName(lost).where(F.col("score").isNotNull()).groupBy("tag", "score")
+                      .agg(F.sum("n").alias("n")).where("n != 0").select("tag", "score", "n", part).persist())
+        tag_parts = _parts(difference)
+        scores = (_read(store, "scores", tag_parts, record).unionByName(difference)
+                  .groupBy("part", "tag", "score").agg(F.sum("n").alias("n")).where("n > 0").persist())
+        changed["scores"] = store.write("scores", scores.repartition("part"), "part")
+        changed["totals"] = store.write("totals", scores.groupBy("part", "tag").agg(F.sum("n").alias("n")).repartition("part"), "part")
+        histograms = P.histogram_of_counts(scores.select("tag", "score", "n")).select("*", part)
+        changed["histograms"] = store.write("histograms", histograms.repartition("part"), "part")
+        for df in (scores, difference, after):
+            df.unpersist()
+    finally:
+        fresh.unpersist()
+
+    rewritten = {"windows": stretches} | dict.fromkeys(("scores", "totals", "histograms"), tag_parts)
+
+    def change(now: dict) -> None:
+        store.place(now, changed["points"], *(x or 0 for x in loads))
+        for name, parts in rewritten.items():
+            table = now["tables"].setdefault(name, {})
+            table.update({str(p): changed[name].get(str(p), {}) for p in parts})
+        now["epochs"][EPOCH] = batch_id
+
+    store.commit(change)
 
 
 def live_panels(spark: SparkSession, points: DataFrame, folder: str, checkpoint: str, start, stop,
                 every: int = 60, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Maintain the panel tables in ``folder`` over a stream of points."""
-    for name, columns in TABLES.items():  # so that the first batch finds tables to read
-        spark.createDataFrame([], columns).write.mode("append").partitionBy(columns.split()[-2]).parquet(f"{folder}/{name}")
-    return _start(points, lambda batch, batch_id: update_panels(batch, batch_id, folder, start, stop, every),
+    store = PointStore(spark, folder)
+    return _start(points, lambda batch, batch_id: update_panels(batch, batch_id, folder, start, stop, every, store),
                   checkpoint, trigger)
 
 
-def _label(every: int, stop) -> F.Column:
+def live_dashboard(spark: SparkSession, messages: DataFrame, folder: str, rejects: str, checkpoint: str, start, stop,
+                   every: int = 60, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """The loader and all panels as one stream of scored messages.
+
+    Rejected messages go to quarantine.  Of points with the same tag, time and
+    post the one with the greatest score counts, so the order of deliveries
+    doesn't matter and a message that comes again changes nothing.
+    """
+    store = PointStore(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = M.parse_scored(batch).persist()
+        try:
+            T.write_quarantine(M.rejected(parsed), rejects, batch_id)
+            points = to_points(drop_untagged(M.accepted(parsed))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            update_panels(points, batch_id, folder, start, stop, every, store, by_batch=False)
+        finally:
+            parsed.unpersist()
+
+    return _start(messages, handle, checkpoint, trigger)
+
+
+def dashboard_tables(spark: SparkSession, folder: str, trend_tags: Sequence[str], histogram_tags: Sequence[str], stop,
+                     every: int = 60) -> DataFrame:
+    """All panels in one table: (panel, tag, time, bin, value, lo, hi)."""
+    def rows(panel: str, df: DataFrame, value: str) -> DataFrame:
+        get = lambda name, other: F.col(name) if name in df.columns else other
+        edge = F.lit(None).cast("double")
+        return df.select(F.lit(panel).alias("panel"), "tag", get("time", _ts(stop)).alias("time"),
+                         get("bin", F.lit(0).cast("long")).alias("bin"), F.col(value).cast("double").alias("value"),
+                         get("lo", edge).alias("lo"), get("hi", edge).alias("hi"))
+
+    return (rows("trend", trend_panel(spark, folder, trend_tags, stop, every), "mean_score")
+            .unionByName(rows("engagement", engagement_panel(spark, folder, stop, every), "n"))
+            .unionByName(rows("total", totals_panel(spark, folder), "n"))
+            .unionByName(rows("histogram", histogram_panel(spark, folder, histogram_tags), "n")))
+
+
+def _label(every: int, stop) -> Column:
     return F.least(F.timestamp_micros(F.col("wstart") + F.lit(every * 1_000_000)), _ts(stop))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chorus.operators import messages as M
 from chorus.plans import consumer, loader, producer, runs, statuses
 from chorus.plans.loader import POINT_OUT
-from chorus.schemas import POINT, POST_FIELDS
+from chorus.schemas import POST_FIELDS
 from chorus.session import run_dir
+from chorus.sources import tables
 from chorus.sources.tables import table_path
 from chorus.streaming.jobs import read_scored_text
 
@@ -46,7 +47,7 @@ def test_loader_job_rerun_replaces_its_batch(spark, sf001):
     base = run_dir(spark, "test-load")
     for _ in range(2):
         loader.run_load_job(spark, table_path(sf001, "scored_messages"), f"{base}/points", f"{base}/rejects", 7)
-    stored = spark.read.schema(POINT).parquet(f"{base}/points")
+    stored = tables.read_points(spark, f"{base}/points")
     same_multiset(stored.select(*POINT_OUT), loader.load_scored_points(spark, sf001))
     assert [r.batch_id for r in stored.select("batch_id").distinct().collect()] == [7]
 
@@ -79,15 +80,13 @@ def test_ranged_read_prunes_day_partitions(spark, sf001):
 
 
 def test_rerun_with_fewer_days_and_no_rejects_leaves_no_old_rows(spark, sf001):
-    from chorus.sources import tables
-
     base = run_dir(spark, "test-rerun")
     messages = tables.read_messages(spark, table_path(sf001, "scored_messages"))
     loader.load_batch(messages, f"{base}/points", f"{base}/rejects", 1)
     loader.load_batch(messages, f"{base}/points", f"{base}/rejects", 2)
     good = M.parse_scored(messages).where("_accepted AND created_at < '2026-03-05'").select(*messages.columns)
     loader.load_batch(good, f"{base}/points", f"{base}/rejects", 1)
-    stored = spark.read.schema(POINT).parquet(f"{base}/points")
+    stored = tables.read_points(spark, f"{base}/points")
     assert stored.where("batch_id = 1").agg(F.max("day")).first()[0].isoformat() == "2026-03-04"
     assert stored.where("batch_id = 2").count() == loader.load_scored_points(spark, sf001).count()
     assert [r.batch_id for r in spark.read.parquet(f"{base}/rejects").select("batch_id").distinct().collect()] == [2]

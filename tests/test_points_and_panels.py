@@ -120,3 +120,39 @@ def test_watermarked_counts_leave_open_windows_out(spark):
                     .option("checkpointLocation", f"{base}/ck").start(f"{base}/counts"))
     assert sorted(map(tuple, spark.read.parquet(f"{base}/counts").select("tag", "time", "n").collect())) == [
         ("A", t("16:01:00"), 3), ("A", t("16:02:00"), 1)]
+
+
+def test_dashboard_follows_messages_through_stops_and_redeliveries(spark, sf001):
+    from chorus.plans import inputs, loader
+    from chorus.plans.params import HISTOGRAM_TAGS, PANEL_TAGS
+    from chorus.plans.params import START as FIRST, STOP as LAST
+    from chorus.schemas import MESSAGE
+    from chorus.sources.store import GRACE, PointStore
+
+    base = run_dir(spark, "test-dashboard")
+    source, folder = f"{base}/source", f"{base}/dashboard"
+    messages = inputs.scored_messages(spark, sf001)
+    messages.repartition(4, "offset").write.parquet(source)
+
+    def run(trigger):
+        stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", "1").parquet(source)
+        return live.live_dashboard(spark, stream, folder, f"{base}/rejects", f"{base}/ck", FIRST, LAST, trigger=trigger)
+
+    def check(seen):
+        everything = panel_points(loader.to_points(loader.drop_untagged(loader.parsed_scored(seen))), FIRST, LAST)
+        listed = lambda tags: everything.where(F.col("tag").isin(tags))
+        _same(live.trend_panel(spark, folder, PANEL_TAGS, LAST), P.trend_sentiment(listed(PANEL_TAGS), LAST), ["tag", "time", "mean_score"])
+        _same(live.engagement_panel(spark, folder, LAST), P.engagement_count(everything, LAST), ["tag", "time", "n"])
+        _same(live.totals_panel(spark, folder), P.total_count(everything), ["tag", "n"])
+        _same(live.histogram_panel(spark, folder, HISTOGRAM_TAGS), P.score_histogram(listed(HISTOGRAM_TAGS)),
+              ["tag", "bin", "lo", "hi", "n"])
+
+    jobs.stop_after_batches(run("1 second"), batches=1)
+    jobs.run_to_end(run(None))
+    check(messages)
+    store = PointStore(spark, folder)
+    assert store.points().count() == loader.load_scored_points(spark, sf001).count()
+    messages.limit(500).write.mode("append").parquet(source)  # delivered again, as new records
+    jobs.run_to_end(run(None))
+    check(messages)
+    assert len([x for x in store._names("_commits") if x.endswith(".json")]) <= GRACE + 1

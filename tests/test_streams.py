@@ -11,7 +11,7 @@ from chorus.operators.points import to_points
 from chorus.operators.sentiment import Scorer
 from chorus.plans import consumer, inputs, loader, producer, streams
 from chorus.plans.loader import POINT_OUT
-from chorus.schemas import MESSAGE, POINT, STATUS
+from chorus.schemas import MESSAGE, STATUS
 from chorus.session import run_dir
 from chorus.sources import tables
 from chorus.streaming import jobs
@@ -34,7 +34,7 @@ def test_load_stream_survives_a_stop(spark, sf001):
 
     jobs.stop_after_batches(run("1 second"), batches=1)
     jobs.run_to_end(run(None))
-    stored = spark.read.schema(POINT).parquet(f"{base}/points")
+    stored = tables.read_points(spark, f"{base}/points")
     same_multiset(stored.select(*POINT_OUT), loader.load_scored_points(spark, sf001))
     assert stored.select("batch_id").distinct().count() >= 2
     rejects = spark.read.parquet(f"{base}/rejects").select("partition", "offset")
