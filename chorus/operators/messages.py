@@ -204,8 +204,9 @@ def _indent(doc: Column) -> Column:
 
 
 def encode_scored(df: DataFrame) -> DataFrame:
-    """Each scored post as one-line JSON, null fields omitted, score as text."""
-    score_text = F.when(F.col("score").isNotNull(), F.format_string("%.4f", F.col("score")))
+    """Each scored post as one-line JSON, null fields omitted, score as text of one to four decimals."""
+    score_text = F.regexp_replace(F.format_string("%.4f", F.col("score")), r"(\.\d+?)0+$", "$1")
+    score_text = F.when(F.col("score").isNotNull(), score_text)
     cols = [F.col(c) for c in POST_FIELDS] + [score_text.alias("score")]
     doc = F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
     return df.select(F.encode(doc, "UTF-8").alias("value"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -104,3 +107,49 @@ def test_consumer_stream_survives_a_failure_between_its_two_writes(spark, sf001,
     same_multiset(jobs.read_scored_text(spark, f"{base}/scored"), consumer.enrich_post_messages(spark, sf001))
     rejects = spark.read.parquet(f"{base}/rejects").select("partition", "offset", "timestamp", "value")
     same_multiset(rejects, consumer.quarantine_bad_messages(spark, sf001))
+
+
+def test_scored_topic_has_every_post_once_after_stops(spark, sf001):
+    base = run_dir(spark, "test-topics")
+    source = f"{base}/source"
+    inputs.statuses(spark, sf001).repartition(3, "id_str").write.parquet(source)
+    keywords = producer.place_keywords(spark, tables.table_path(sf001, "trend_snapshots"))
+    raw, scored = jobs.Topic("twitter", f"{base}/twitter"), jobs.Topic("sentiment", f"{base}/sentiment")
+
+    def run(trigger):
+        stream = spark.readStream.schema(STATUS).option("maxFilesPerTrigger", "1").parquet(source)
+        return jobs.publish_posts_and_scores(spark, stream, keywords, inputs.lexicon(spark, sf001), inputs.modifiers(spark, sf001),
+                                             raw, scored, f"{base}/rejects", f"{base}/ck", trigger)
+
+    posts, scores, rejects = run("1 second")
+    jobs.stop_after_batches(scores, batches=1)
+    for query in (posts, rejects):
+        query.stop()
+    run(None)
+    records = spark.read.parquet(scored.place)
+    assert records.where("topic != 'sentiment' OR key IS NOT NULL").count() == 0
+    expected = consumer.enrich(producer.ingest_trending_posts(spark, sf001),
+                               Scorer(inputs.lexicon(spark, sf001), inputs.modifiers(spark, sf001)))
+    lines = {bytes(r.value).decode() for r in records.collect()}
+    assert lines == {as_line(r) for r in expected.collect()}
+    assert records.count() == expected.count()
+
+
+def as_line(row) -> str:
+    """A scored post as its record's text, written without Spark."""
+    values = {k: v for k, v in row.asDict().items() if v is not None}
+    if "created_at" in values:
+        values["created_at"] = f"{values['created_at']:%Y-%m-%dT%H:%M:%S}.{values['created_at'].microsecond // 1000:03}Z"
+    values["score"] = str(Decimal(repr(values["score"])))
+    return json.dumps(values, ensure_ascii=False, separators=(",", ":"))
+
+
+@pytest.mark.parametrize("score,text", [(0.5, "0.5"), (0.0, "0.0"), (-0.1207, "-0.1207"), (0.0001, "0.0001"), (1.0, "1.0"),
+                                        (0.25, "0.25"), (None, None)])
+def test_score_text_has_no_needless_zeros(spark, score, text):
+    row = spark.createDataFrame([('a"\\\n\x01/é', score)], "tweet_body string, score double")
+    for name in ("tweet_id", "user_name", "user_id", "tags"):
+        row = row.withColumn(name, F.lit(None).cast("string"))
+    row = row.withColumn("created_at", F.lit(None).cast("timestamp")).withColumn("retweet", F.lit(None).cast("boolean"))
+    value = bytes(M.encode_scored(row).first().value).decode()
+    assert value == '{"tweet_body":"a\\"\\\\\\n\\u0001/é"' + (f',"score":"{text}"' if text else "") + "}"
