@@ -172,6 +172,46 @@ def sentiment_swings(points: DataFrame, stop, threshold: float = 0.3) -> DataFra
             .select("tag", "time", "n", "mean_score", "previous_mean", change.alias("change")))
 
 
+def topic_episodes(points: DataFrame, pause: int = 3600) -> DataFrame:
+    """Spells of points per tag: a pause of more than ``pause`` seconds ends one.
+
+    Two points of one stretch of ``pause`` seconds are always in the same
+    spell, so points are first reduced to one row per tag and stretch.  The
+    window then runs over these rows, whose number the time range bounds.
+    """
+    stretches = points.groupBy("tag", window_start(F.col("time"), pause).alias("_stretch")).agg(
+        F.min("time").alias("began"), F.max("time").alias("ended"), F.count("*").alias("n"), F.sum("score").alias("_total"))
+    order = Window.partitionBy("tag").orderBy("_stretch")
+    rest = F.unix_micros("began") - F.unix_micros(F.lag("ended").over(order))
+    numbered = (stretches.withColumn("_new", F.coalesce(rest > pause * 1_000_000, F.lit(True)).cast("int"))
+                .withColumn("_episode", F.sum("_new").over(order)))
+    return numbered.groupBy("tag", "_episode").agg(
+        F.min("began").alias("began"), F.max("ended").alias("ended"), F.sum("n").alias("n"),
+        (F.sum("_total") / F.sum("n")).alias("mean_score")).drop("_episode")
+
+
+def entry_effect(entries: DataFrame, points: DataFrame, hours: int = 3) -> DataFrame:
+    """For each entry ``(woeid, as_of, name)`` the name's points in the ``hours`` before and after, and their mean scores.
+
+    Entries and points meet by name and stretch of time, so a busy tag's points
+    see only the entries around them.
+    """
+    seconds = hours * 3600
+    stretch = lambda time: F.floor(F.unix_seconds(time) / seconds)
+    spread = entries.withColumn("_stretch", F.explode(F.sequence(stretch(F.col("as_of")) - 1, stretch(F.col("as_of")) + 1)))
+    distance = F.unix_micros("time") - F.unix_micros("as_of")
+    before = distance < 0
+    near = (points.select(F.col("tag").alias("name"), "time", "score", stretch(F.col("time")).alias("_stretch"))
+            .join(spread, ["name", "_stretch"]).where((distance >= -seconds * 1_000_000) & (distance < seconds * 1_000_000)))
+    key = ["woeid", "as_of", "name"]
+    effect = near.groupBy(*key).agg(
+        F.count_if(before).alias("n_before"), F.avg(F.when(before, F.col("score"))).alias("mean_before"),
+        F.count_if(~before).alias("n_after"), F.avg(F.when(~before, F.col("score"))).alias("mean_after"))
+    return entries.join(effect, key, "left").select(
+        *key, F.coalesce("n_before", F.lit(0)).alias("n_before"), "mean_before",
+        F.coalesce("n_after", F.lit(0)).alias("n_after"), "mean_after")
+
+
 def late_point_impact(points: DataFrame, first_batch, batch_seconds: int = 5, late_seconds: int = 60,
                       every: int = 60) -> DataFrame:
     """Per tag and UTC day, how many windows late points touch and change.

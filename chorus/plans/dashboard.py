@@ -193,6 +193,17 @@ def per_place_trend_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("woeid", "rank", "name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean_score")
 
 
+def topic_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each tag was alive: start, end, points and mean score of every spell without an hour's pause."""
+    return P.topic_episodes(panel_points(inputs.sentiment_points(spark, root), START, STOP))
+
+
+def trend_entry_effect(spark: SparkSession, root: str) -> DataFrame:
+    """A name's points and mean score in the three hours before and after it enters a place's top five."""
+    points = upsert(filter_measurement(inputs.sentiment_points(spark, root)), carry=("score",)).where(F.col("score").isNotNull())
+    return P.entry_effect(TR.trend_entries(inputs.trend_snapshots(spark, root)), points)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).  Each
 # states the query's result independently of the Spark plan above.
 
@@ -314,3 +325,24 @@ top AS (SELECT woeid, CAST(i AS INTEGER) AS rank, trends[i].name AS name
 stats AS (SELECT tag, count(*) AS n, avg(score) AS mean_score FROM ({_PANEL_POINTS}) GROUP BY tag)
 SELECT woeid, rank, name, coalesce(n, 0) AS n, mean_score FROM top LEFT JOIN stats ON top.name = stats.tag
 """
+TOPIC_EPISODES_SQL = f"""
+WITH marked AS (
+  SELECT tag, time, score, coalesce(time - lag(time) OVER w > INTERVAL 1 HOUR, TRUE) AS new
+  FROM ({_PANEL_POINTS}) WINDOW w AS (PARTITION BY tag ORDER BY time)),
+numbered AS (SELECT *, sum(new::INT) OVER (PARTITION BY tag ORDER BY time) AS episode FROM marked)
+SELECT tag, min(time) AS began, max(time) AS ended, count(*) AS n, avg(score) AS mean_score
+FROM numbered GROUP BY tag, episode
+"""
+TREND_ENTRY_EFFECT_SQL = f"""
+WITH tops AS (
+  SELECT woeid, as_of, list_distinct(list_filter(list_transform(trends[1:5], lambda t: t.name), lambda n: n IS NOT NULL)) AS names
+  FROM (SELECT DISTINCT woeid, as_of, trends FROM trend_snapshots WHERE len(trends) > 0)),
+pairs AS (SELECT *, lag(names) OVER (PARTITION BY woeid ORDER BY as_of) AS before FROM tops),
+entries AS (SELECT woeid, as_of, unnest(list_filter(names, lambda n: NOT list_contains(before, n))) AS name
+            FROM pairs WHERE before IS NOT NULL),
+points AS (SELECT * FROM ({_resolved_sql(where="measurement = 'sentiment'")}) WHERE score IS NOT NULL)
+SELECT woeid, as_of, name, count(*) FILTER (time < as_of) AS n_before, avg(score) FILTER (time < as_of) AS mean_before,
+       count(*) FILTER (time >= as_of) AS n_after, avg(score) FILTER (time >= as_of) AS mean_after
+FROM entries LEFT JOIN points ON tag = name AND time >= as_of - INTERVAL 3 HOUR AND time < as_of + INTERVAL 3 HOUR
+GROUP BY ALL
+"""

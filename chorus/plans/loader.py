@@ -9,11 +9,13 @@ is resolved when it is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
 from chorus.operators.points import drop_untagged, to_points
 from chorus.plans import inputs
 from chorus.sources import tables as T
+from chorus.sources.store import PointStore
 
 SCORED_OUT = ("tweet_id", "created_at", "user_name", "user_id", "retweet", "tweet_body", "tags", "score")
 POINT_OUT = ("measurement", "tag", "time", "tweet_id", "user_id", "score", "retweet", "day")
@@ -73,3 +75,18 @@ def run_load_job(spark: SparkSession, messages_path: str, points_path: str, reje
                  batch_id: int = 0) -> None:
     """Batch loader over a landed topic folder."""
     load_batch(T.read_messages(spark, messages_path), points_path, rejects_dir, batch_id)
+
+
+def backfill_points(messages: DataFrame, points_path: str, rejects_dir: str) -> DataFrame:
+    """Add the points of messages that the loader missed to the store at ``points_path``; return them.
+
+    The whole topic is compared with the store in all columns of a point, so
+    nobody has to know when the loader was down.  Stored points stay as they
+    are, a message delivered twice gives one point, and a second run adds none.
+    """
+    parsed, store = M.parse_scored(messages), PointStore(messages.sparkSession, points_path)
+    batch_id = store.next_batch()
+    missing = to_points(drop_untagged(M.accepted(parsed))).select(*POINT_OUT).subtract(store.points().select(*POINT_OUT))
+    store.load(missing, batch_id)
+    T.write_quarantine(M.rejected(parsed), rejects_dir, batch_id)
+    return store.points().where(F.col("batch_id") == batch_id).select(*POINT_OUT)
