@@ -14,25 +14,25 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chorus.llm.shared import in_small_batches
+from chorus.llm.shared import BYTE_OF, in_small_batches
 from chorus.session import stored
 
-# How the tokenizer cuts a lower-cased text into parts that it encodes one by one.
-PARTS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
+# The tokenizer encodes a lower-cased text part by part: runs of letters, single digits, runs of other characters,
+# and these endings after an apostrophe.  White space is dropped.
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+SPACE, LETTER, DIGIT, OTHER, UNKNOWN = range(5)
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # The suffix of tokens that end a part, and the byte that stands for it in ranks.
 SUFFIX, END = "</w>", "\0"
-# That byte, white space for PARTS but not for the tokenizer, and the start of its special tokens.
-EXCEPTIONS = (END, "\x1c", "\x1d", "\x1e", "\x1f", "<|")
 PIECES = "array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>"
 
 
@@ -46,19 +46,39 @@ def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
     spec, ending = json.loads(tokenizer.to_str()), tokenizer.model
     spec["model"]["end_of_word_suffix"] = None
     inner = Tokenizer.from_str(json.dumps(spec)).model
-    # A byte-level vocabulary writes printable bytes as themselves and the others as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     ranks = {}
     for token, rank in spec["model"]["vocab"].items():
         body = token.removesuffix(SUFFIX)
         reached = (inner if body == token else ending).tokenize(body)
-        if len(reached) == 1 and byte.keys() >= set(body):
-            ranks[bytes(map(byte.__getitem__, body)) + (b"" if body == token else END.encode())] = rank
+        if len(reached) == 1 and BYTE_OF.keys() >= set(body):
+            ranks[bytes(map(BYTE_OF.__getitem__, body)) + (b"" if body == token else END.encode())] = rank
     return ranks
 
 
+@lru_cache(maxsize=1)
+def kinds() -> np.ndarray:
+    """For every character what it is for the tokenizer; those that Python's tables lack are ``UNKNOWN``."""
+    known = {"L": LETTER, "N": DIGIT}
+    table = np.array([UNKNOWN if kind == "Cn" else known.get(kind[0], OTHER) for kind in map(category, map(chr, range(0x110000)))],
+                     np.uint8)
+    table[[ord(c) for c in WHITE_SPACE]] = SPACE
+    return table
+
+
+def marked_parts(text: str, codes: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The characters of a lower-cased text without white space and with a zero after each part."""
+    last = np.append(kind[1:] != kind[:-1], True) | (kind == DIGIT)
+    for at in np.flatnonzero(codes == ord("'")).tolist():
+        ending = next((x for x in ENDINGS if text.startswith(x, at + 1)), "")
+        if ending and (at == 0 or kind[at - 1] != OTHER):
+            last[at:at + len(ending)], last[at + len(ending)] = False, True
+    solid = kind != SPACE
+    last, codes = last[solid], codes[solid]
+    out = np.zeros(len(codes) + np.count_nonzero(last), codes.dtype)
+    out[np.arange(len(codes)) + np.cumsum(last) - last] = codes
+    return out
+
+
 class WordTokenizer:
     """Token ids of whole texts from a lower-casing byte-level BPE tokenizer whose parts end in marked tokens.
 
@@ -73,12 +93,16 @@ class WordTokenizer:
                                           special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if any(x in text for x in EXCEPTIONS):
+        # str.lower gives a sigma at a word's end another form, which the tokenizer doesn't.
+        lower = text.lower() if text.isascii() else normalize("NFC", text).replace("Σ", "σ").lower()
+        width, encoding = (np.uint8, "latin-1") if lower.isascii() else ("<u4", "utf-32-le")
+        codes = np.frombuffer(lower.encode(encoding, "replace"), width)
+        kind = kinds()[codes]
+        # Special tokens, the mark itself and characters newer than Python's tables.
+        if "<|" in text or END in text or UNKNOWN in kind:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            # str.lower gives a sigma at a word's end another form, which the tokenizer doesn't.
-            lower = normalize("NFC", text).replace("Σ", "σ").lower()
-            ids = self.encoding.encode_ordinary(END.join(PARTS.findall(lower)) + END)
+            ids = self.encoding.encode_ordinary(marked_parts(lower, codes, kind).tobytes().decode(encoding))
         return np.array(ids, "<u4").tobytes()
 
 
