@@ -3,14 +3,19 @@
 Every text node has a path of block tags (with class and id) from the root.
 A path's ratio is the text length and punctuation that its nodes hold on
 average.  Ratios are smoothed over neighbouring paths in page order, fused,
-and compared with the page's spread; the paths above it name the region of
-the page whose blocks are the main text.
+and compared with the page's spread.  The paths above it are content and name
+the region of the page that holds the main text.  Elements of the region
+without content that are mostly links are menus and go.
+
+Equal paths are one object that knows its parent, so a page takes memory in
+proportion to its length, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
-import os
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from html import unescape
 
@@ -21,9 +26,10 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
+    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>"""
+    r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|[^>=])*+)(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HEADING = re.compile(r"h[1-6](?:\.|\Z)")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 # Elements whose content is not text of the page.
@@ -46,6 +52,8 @@ NAMES = set("""ad ads advert adverts advertisement advertisements advertising sp
 PLACES = set("""top bottom left right main primary secondary site page post posts article articles entry global mobile sticky
     google box block area wrap wrapper container section inner outer list item items links link buttons button icons bar form
     slot unit text message panel region group row column col""".split())
+# Names long enough to be told at the end of a word, as in ``usercomments``.
+ENDINGS = tuple(sorted(x for x in NAMES if len(x) >= 7))
 PAIRS = re.compile(r"\b(site|page|skip|side)[-_](header|link|bar)\b")
 # Start tags that end an open element of these names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -58,9 +66,59 @@ def named_furniture(names: str) -> bool:
         parts = {part for part in re.split("[-_]+", name) if part and not part.isdigit()}
         if parts & NAMES and parts <= NAMES | PLACES:
             return True
+        if len(parts) == 1 and name.endswith(ENDINGS):
+            return True
     return False
 
 
+@dataclass(eq=False)
+class Path:
+    """The tags from the root to an element: the last one with its names, and the path before it."""
+
+    parent: Path | None = None
+    tag: str = ""
+    below: dict[str, Path] = field(default_factory=dict, repr=False)
+    depth: int = 0
+
+    def step(self, tag: str, names: str) -> Path:
+        """The path to a child; children with the same tag and names share it."""
+        key = f"{tag}.{names}"
+        if key not in self.below:
+            self.below[key] = Path(self, tag, {}, self.depth + 1)
+        return self.below[key]
+
+    def all_below(self) -> set[Path]:
+        """This path and all that go on from it."""
+        found, todo = set(), [self]
+        while todo:
+            path = todo.pop()
+            found.add(path)
+            todo += path.below.values()
+        return found
+
+
+def with_ancestors(paths: Iterable[Path]) -> set[Path]:
+    """Paths and all that they go on from."""
+    found: set[Path] = set()
+    for path in paths:
+        while path and path not in found:
+            found.add(path)
+            path = path.parent
+    return found
+
+
+def common_start(paths: set[Path]) -> Path:
+    """The longest path that all of some paths start with."""
+    around = with_ancestors(paths)
+    path = next(x for x in around if not x.parent)
+    while path not in paths:
+        further = [x for x in path.below.values() if x in around]
+        if len(further) > 1:
+            break
+        path = further[0]
+    return path
+
+
 @dataclass
 class Mark:
     """An element that looks like furniture: the next one around it, how many are, and the text it holds.
@@ -90,16 +148,17 @@ class Place:
     furniture: bool = False
     mark: Mark | None = None
     article: bool = False
-    doubtful: tuple[str, ...] = ()
+    doubtful: Path | None = None
 
 
 @dataclass
 class Block:
-    """Text between two block tags: its path, what surrounds it, and its parts."""
+    """Text between two block tags: its path, what surrounds it, its parts, and how many characters are links."""
 
-    path: tuple[str, ...]
+    path: Path
     place: Place
     parts: list[str] = field(default_factory=list)
+    linked: int = 0
 
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
@@ -112,56 +171,68 @@ def blocks(html: str) -> list[Block]:
     without one, so broken nesting costs no text.
     """
     found: list[Block] = []
-    opened: list[tuple[str, str, Place]] = []  # tag, path step, what it and those around it are
-    block = Block((), Place())
-    position = 0
+    root, in_link, position = Path(), False, 0
+    opened: list[tuple[str, Path, Place]] = []  # tag, its path, what it and those around it are
+    names: Counter[str] = Counter()  # of the open elements
+    block = Block(root, Place())
 
     def renew() -> Block:
         found.append(block)
-        return Block(tuple(step for _, step, _ in opened), opened[-1][2] if opened else Place())
+        return Block(*opened[-1][1:]) if opened else Block(root, Place())
+
+    def close() -> str:
+        tag = opened.pop()[0]
+        names[tag] -= 1
+        return tag
+
+    def add(text: str) -> None:
+        block.parts.append(text)
+        block.linked += len(text) if in_link else 0
 
     while token := TOKEN.search(html, position):
-        block.parts.append(html[position:token.start()])
+        add(html[position:token.start()])
         position, tag = token.end(), (token["tag"] or "").lower()
         if not tag:
             continue
         if tag in RAW:
             if not token["end"]:
-                close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, position)
-                position = close.end() if close else len(html)
+                end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, position)
+                position = end.end() if end else len(html)
         elif tag == "br":
             block.parts.append(" ")
         elif tag in VOID or tag in INLINE:
-            if tag == "hr":
+            if tag == "a":
+                in_link = not token["end"]
+            elif tag == "hr":
                 block = renew()
         elif token["end"]:
-            depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-            if depth is not None:
-                del opened[depth:]
+            while names[tag] and close() != tag:
+                pass
             block = renew()
         else:
             if opened and opened[-1][0] == "p":
-                opened.pop()
+                close()
             while opened and opened[-1][0] in CLOSES.get(tag, ()):
-                opened.pop()
+                close()
             named = " ".join(a or b or c for _, a, b, c in NAMED.findall(token["attributes"]))
-            inside_article = any(name == "article" for name, _, _ in opened)
-            step, place = f"{tag}.{named}" if named else tag, opened[-1][2] if opened else Place()
+            around, place = opened[-1][1:] if opened else (root, Place())
+            path, inside_article = around.step(tag, named), names["article"] > 0
             if tag in FURNITURE or (tag == "header" and not inside_article):
                 place = replace(place, furniture=True)
             elif tag in ("article", "main"):
                 place = replace(place, article=True)
             elif tag == "form" or (tag not in ("html", "body") and named_furniture(named)):
                 if tag == "section" and inside_article:
-                    place = replace(place, doubtful=place.doubtful or (*(x for _, x, _ in opened), step))
-                elif not (HEADING.match(tag) and inside_article):
+                    place = replace(place, doubtful=place.doubtful or path)
+                elif not (tag in HEADINGS and inside_article):
                     place = replace(place, mark=Mark(
                         place.mark, place.mark.depth + 1 if place.mark else 0, place.article), article=False)
-            opened.append((tag, step, place))
+            opened.append((tag, path, place))
+            names[tag] += 1
             block = renew()
-    block.parts.append(html[position:])
+    add(html[position:])
     found.append(block)
-    return [b for b in found if b.text()]
+    return [b for b in found if any(map(str.strip, b.parts)) and b.text()]
 
 
 def judge_marks(texts: list[tuple[Place, int]]) -> None:
@@ -199,33 +270,24 @@ def judge_marks(texts: list[tuple[Place, int]]) -> None:
         outside = outside or any(id(mark) in articles for mark in levels[depth] if not mark.furniture)
 
 
-def region_of(content: list[tuple[str, ...]], headings: list[tuple[str, ...]]) -> tuple[str, ...]:
+def region_of(content: list[Path], headings: list[Path]) -> Path:
     """The deepest element around all content paths and the page's title, but nothing within an article or main.
 
     A heading next to the element, or next to one around it, belongs to the
     text as well, so the region then starts at the heading's parent.
     """
-    region = os.path.commonprefix([path[:-1] for path in content + [x for x in headings if x[-1].startswith("h1")]])
-    whole = next((k for k, step in enumerate(region, 1) if step.split(".")[0] in ("article", "main")), len(region))
-    return min([region[:whole], *(x[:-1] for x in headings if x[:-1] == region[:len(x) - 1])], key=len)
-
-
-def main_text(html: str | None) -> str:
-    """The main text of a page, one line per block; empty for null or a page without text.
-
-    Blocks that furniture surrounds never count.  A section of an article that
-    is only named like furniture counts if one of its paths reaches the
-    threshold.  Of the others, the paths
-    whose fused ratio reaches the threshold choose the region that holds them
-    all.  All its blocks belong to the main text, short ones too.
-    """
-    found = [(b.path, b.text(), b.place) for b in blocks(html or "") if not b.place.furniture]
-    judge_marks([(place, len(text)) for _, text, place in found])
-    found = [x for x in found if not (x[2].mark and x[2].mark.furniture)]
-    texts = [(path, text) for path, text, _ in found]
-    if not texts:
-        return ""
-    nodes: dict[tuple[str, ...], list[int]] = {}
+    region = common_start({path.parent or path for path in content + [x for x in headings if x.tag == "h1"]})
+    up = [region]  # from the region to the root
+    while up[-1].parent:
+        up.append(up[-1].parent)
+    region = next((x for x in reversed(up) if x.tag in ("article", "main")), region)
+    around = set(up[up.index(region):])
+    return min([region, *(x.parent for x in headings if x.parent in around)], key=lambda x: x.depth)
+
+
+def content_paths(texts: list[tuple[Path, str]]) -> list[Path]:
+    """The paths whose ratios of text and punctuation to nodes reach the page's threshold."""
+    nodes: dict[Path, list[int]] = {}
     for path, text in texts:
         totals = nodes.setdefault(path, [0, 0, 0])
         for k, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
@@ -235,12 +297,53 @@ def main_text(html: str | None) -> str:
     padded = np.pad(ratios, ((1, 1), (0, 0)), "edge")
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = smooth[:, 0] * (1 + smooth[:, 1])
-    content = [path for path, ratio in zip(nodes, fused) if ratio >= min(fused.std(), fused.max())]
-    doubtful = {place.doubtful for _, _, place in found if place.doubtful}
-    dropped = {x for x in doubtful if not any(path[:len(x)] == x for path in content)}
-    texts = [(path, text) for path, text, place in found if place.doubtful not in dropped]
-    region = region_of(content, [path for path in nodes if path and HEADING.match(path[-1])])
-    return "\n".join(text for path, text in texts if path[:len(region)] == region)
+    threshold = min(fused.std(), fused.max())
+    return [path for path, ratio in zip(nodes, fused) if ratio >= threshold]
+
+
+def menus(region: Path, content: list[Path], found: list[Block]) -> set[Path]:
+    """All paths in elements of the region that hold no content path and whose text is mostly links.
+
+    An article or main is whole, so it has none.
+    """
+    if region.tag in ("article", "main"):
+        return set()
+    holding = with_ancestors(content)
+    top: dict[Path, Path] = {}  # for a path without content, the highest such path around it
+    sizes: Counter[Path] = Counter()
+    for block in found:
+        climbed, path = [], block.path
+        while path not in holding and path not in top and path.parent:
+            climbed.append(path)
+            path = path.parent
+        if climbed:
+            top |= dict.fromkeys(climbed, top.get(path, climbed[-1]))
+        if block.path in top:
+            sizes[top[block.path]] += 2 * block.linked - sum(map(len, block.parts))
+    return {path for path, highest in top.items() if sizes[highest] > 0}
+
+
+def main_text(html: str | None) -> str:
+    """The main text of a page, one line per block; empty for null or a page without text.
+
+    Blocks that furniture surrounds never count.  A section of an article that
+    is only named like furniture counts if it has a content path.  Of the
+    others, the content paths choose the region that holds them all.  Its
+    blocks are the main text, short ones too, but for menus.  Elements may be
+    nested to any depth.
+    """
+    found = [b for b in blocks(html or "") if not b.place.furniture]
+    texts = {id(b): b.text() for b in found}
+    judge_marks([(b.place, len(texts[id(b)])) for b in found])
+    found = [b for b in found if not (b.place.mark and b.place.mark.furniture)]
+    if not found:
+        return ""
+    content = content_paths([(b.path, texts[id(b)]) for b in found])
+    kept = set(content)
+    dropped = {x for x in {b.place.doubtful for b in found if b.place.doubtful} if kept.isdisjoint(x.all_below())}
+    region = region_of(content, [path for path in dict.fromkeys(b.path for b in found) if path.tag in HEADINGS])
+    inside = region.all_below() - menus(region, content, found)
+    return "\n".join(texts[id(b)] for b in found if b.path in inside and b.place.doubtful not in dropped)
 
 
 def main_text_column(html: str | Column) -> Column:

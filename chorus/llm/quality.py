@@ -146,7 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows_per_l
     texts = in_small_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
     counted = texts.select("id", "label", "text").mapInArrow(count, f"id {kind}, label int, places binary, counts binary")
     model = stored(counted.repartition(1).sortWithinPartitions("id", "label", "places").mapInArrow(learn, "evidence binary"))
-    return QualityModel(np.frombuffer(model.first()["evidence"], "<f4"))
+    learned = model.first()
+    return QualityModel(np.frombuffer(learned["evidence"], "<f4")) if learned else fit([], np.zeros(0, np.int64))
 
 
 def quality(text: str | Column, model: QualityModel) -> Column:

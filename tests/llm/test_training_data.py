@@ -11,6 +11,7 @@ import io
 import os
 import random
 import re
+import time
 import zipfile
 import zlib
 
@@ -364,6 +365,35 @@ def test_furniture_beside_an_article_goes(name):
     assert html.main_text(page) == f"Title\n{LONG * 2}"
 
 
+MENU = '<div class="{}"><a href=/>Home</a> <a href=/n>News</a> <a href=/a>About</a></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f"{MENU.format('topbar')}<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>",
+    f"<article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></article><div class=usercomments><p>{LONG}</p></div>",
+    f"<article><h1 title=it's>Title</h1><p>{LONG}</p><p>{LONG}</p></article>",
+])
+def test_menus_and_comments_of_unknown_names_go(page):
+    assert html.main_text(page) == f"Title\n{LONG}\n{LONG}"
+
+
+def test_ratios_of_paths_choose_the_text(monkeypatch):
+    page = f"<div>{MENU.format('x')}<div class=y><p>{LONG}</p><p>{LONG}</p></div></div>"
+    assert html.main_text(page) == f"{LONG}\n{LONG}"
+    monkeypatch.setattr(html, "content_paths", lambda texts: [path for path, _ in texts])
+    assert html.main_text(page) == f"Home News About\n{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<div>" * 100_000 + "x", "x"), ("<div>x" * 100_000, "\n".join("x" * 100_000)),
+    ("<div>" * 50_000 + "</span></p>" * 50_000 + "y", "y"),
+])
+def test_deep_nesting_takes_time_in_proportion(page, text):
+    start = time.process_time()
+    assert html.main_text(page) == text
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>cut <b>short", "cut short"),
                                        ("<nav>only</nav>", ""), ("<p>a<br>b</p></div></p>c", "a b\nc"), ("<p>x</p>" * 3000, "\n".join("x" * 3000))])
 def test_odd_pages(page, text):
