@@ -171,19 +171,21 @@ class Manifest:
         """(tree, root) for every tree."""
         return self.logs[-1].select("tree", "root")
 
-    def proofs(self) -> DataFrame:
-        """The rows with ``proof``, a binary column, which leads from their digest to their tree's root."""
-        above = None
-        for level in range(len(self.logs) - 1, -1, -1):
-            blocks = self.logs[level]
-            if above is None:
-                blocks = blocks.withColumn("above", F.lit(b""))
-            else:
-                blocks = blocks.join(above.select("tree", F.col("index").alias("block"), F.col("proof").alias("above")),
-                                     ["tree", "block"])
-            nodes = self.rows if level == 0 else self.logs[level - 1].select("tree", F.col("block").alias("index"))
-            above = _with_proofs(nodes, blocks, self.block_height)
-        return above
+    def proofs(self, above: DataFrame | None = None) -> DataFrame:
+        """The rows with ``proof``, a binary column, which leads from their digest to their tree's root, and ``tree_root``.
+
+        If the trees' roots are leaves of another manifest, ``above`` gives their
+        proofs there as ``(tree, above)``, and each row's proof goes on with that
+        of its tree.  Proofs are joined to blocks, not to rows, so one tree may
+        hold most rows.
+        """
+        blocks = self.logs[-1].withColumn("tree_root", F.col("root"))
+        blocks = blocks.withColumn("above", F.lit(b"")) if above is None else blocks.join(above, "tree")
+        for log in reversed(self.logs[:-1]):
+            nodes = _with_proofs(log.select("tree", F.col("block").alias("index")), blocks, self.block_height)
+            blocks = log.join(nodes.select("tree", F.col("index").alias("block"), "tree_root", F.col("proof").alias("above")),
+                              ["tree", "block"])
+        return _with_proofs(self.rows, blocks, self.block_height)
 
 
 def _with_proofs(nodes: DataFrame, blocks: DataFrame, block_height: int) -> DataFrame:
@@ -192,9 +194,10 @@ def _with_proofs(nodes: DataFrame, blocks: DataFrame, block_height: int) -> Data
         leaves, height, log, above = (block[c][0].as_py() for c in ("leaves", "height", "log", "above"))
         inner = proofs(log, leaves, height)
         found = [inner[k & (1 << block_height) - 1].tobytes() + above for k in rows["index"].to_pylist()]
-        return rows.drop_columns(["block"]).append_column("proof", pa.array(found, pa.binary()))
+        return (rows.drop_columns(["block"]).append_column("proof", pa.array(found, pa.binary()))
+                .append_column("tree_root", pa.array([block["tree_root"][0].as_py()] * len(found), pa.string())))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema.fields) + ", proof binary"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema.fields) + ", proof binary, tree_root string"
     keyed = nodes.withColumn("block", F.shiftright("index", block_height))
     return keyed.groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInArrow(prove, schema)
 

@@ -100,10 +100,9 @@ class WordTokenizer:
         kind = kinds()[codes]
         # Special tokens, the mark itself and characters newer than Python's tables.
         if "<|" in text or END in text or UNKNOWN in kind:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.encoding.encode_ordinary(marked_parts(lower, codes, kind).tobytes().decode(encoding))
-        return np.array(ids, "<u4").tobytes()
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        marked = marked_parts(lower, codes, kind).tobytes().decode(encoding)
+        return self.encoding.encode_to_numpy(marked, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -130,12 +130,13 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     trees = manifest.build_manifest(rows, "doc_id")
     dataset = manifest.build_manifest(
         trees.roots().select(F.lit("").alias("tree"), F.col("tree").alias("language"), F.col("root").alias("digest")), "language")
-    whole = dataset.proofs().join(dataset.roots(), "tree").select(
-        F.col("language").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("proof").alias("above"))
-    proof = manifest.check_proofs(F.coalesce("presented", "digest"), F.concat("proof", "above"))
-    return (trees.proofs().join(whole, "tree").withColumn("checked", proof)
-            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.col("checked.siblings").alias("proof_sha256"),
-                    F.col("checked.root").alias("folded_root"), (F.col("checked.root") == F.col("root")).alias("verified")))
+    root = dataset.roots().first()
+    proofs = trees.proofs(dataset.proofs().select(F.col("language").alias("tree"), F.col("proof").alias("above")))
+    checked = manifest.check_proofs(F.coalesce("presented", "digest"), F.col("proof"))
+    return (proofs.withColumn("checked", checked).withColumn("root", F.lit(root and root["root"]).cast("string"))
+            .select("doc_id", F.col("digest").alias("leaf"), F.col("tree_root").alias("subroot"), "root",
+                    F.col("checked.siblings").alias("proof_sha256"), F.col("checked.root").alias("folded_root"),
+                    (F.col("checked.root") == F.col("root")).alias("verified")))
 
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
