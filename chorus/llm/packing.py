@@ -102,7 +102,7 @@ class WordTokenizer:
         if "<|" in text or END in text or UNKNOWN in kind:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         marked = marked_parts(lower, codes, kind).tobytes().decode(encoding)
-        return self.encoding.encode_to_numpy(marked, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        return np.array(self.encoding.encode_ordinary(marked), "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
