@@ -122,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows_per_l
     documents every text scores 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    known = known.join(docs.select(F.col(doc_id).alias("id")), "id", "left_semi")
+    known = known.distinct().join(docs.select(F.col(doc_id).alias("id")), "id", "left_semi")
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     chosen = known.where(F.lit(False))
@@ -143,7 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows_per_l
         yield pa.RecordBatch.from_pydict({"evidence": [model.evidence.astype("<f4").tobytes()]})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    texts = in_small_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    texts = in_small_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    texts = texts.join(F.broadcast(chosen), "id")  # about 2 * rows_per_label distinct ids, so no text is shuffled
     counted = texts.select("id", "label", "text").mapInArrow(count, f"id {kind}, label int, places binary, counts binary")
     model = stored(counted.repartition(1).sortWithinPartitions("id", "label", "places").mapInArrow(learn, "evidence binary"))
     learned = model.first()
