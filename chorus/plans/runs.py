@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.operators import messages as M
+from chorus.operators.ingest import filter_language, with_full_text
+from chorus.operators.rising import rising_names, trend_lists
 from chorus.plans import consumer, inputs, loader, producer, statuses
 from chorus.plans.params import PLACE
 from chorus.session import run_dir
@@ -20,6 +22,8 @@ from chorus.sources.store import PointStore
 from chorus.streaming.jobs import read_post_folder, read_scored_text
 
 IMPORT_TASKS = 16
+# The place id that stands for the whole world.
+WORLD = 1
 
 
 def publish_trending_posts(spark: SparkSession, root: str, woeid: int = PLACE) -> DataFrame:
@@ -67,6 +71,15 @@ def check_statuses(spark: SparkSession, root: str) -> DataFrame:
     return statuses.validate_statuses(spark, root)
 
 
+def trends_from_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Find the names that rise most in every hour's English posts and write them as trend lists; return the names."""
+    work = run_dir(spark, "trends_from_posts")
+    rising_names(with_full_text(filter_language(inputs.statuses(spark, root)))).write.parquet(f"{work}/names")
+    names = spark.read.parquet(f"{work}/names")
+    trend_lists(names, WORLD).write.parquet(f"{work}/trend_snapshots")
+    return names
+
+
 def compact_point_store(spark: SparkSession, root: str) -> DataFrame:
     """Import the stored points as many small files, merge each day's files, and describe the days as read back."""
     store = PointStore(spark, run_dir(spark, "point_store"))
