@@ -143,6 +143,18 @@ def near_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
             .mapInArrow(search, "node bigint, other bigint"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """One row per document: (doc_id, body, fingerprint, component_id), where ``body`` is a hash of its text."""
+    hashed = stored(in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("body"),
+                                                  fingerprint_column(F.col(text), shingle).alias("fingerprint")))
+    classes = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = components(near_links(classes.select("fingerprint"), radius))
+    rooted = (classes.join(roots, classes.fingerprint == roots.node, "left")
+              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return hashed.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                 radius: int = 2) -> DataFrame:
     """One row per document: (doc_id, fingerprint, component_id).
@@ -152,24 +164,18 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     texts have fingerprint 0 and are linked like any other.  ``fingerprint``
     is 16 hexadecimal digits.
     """
-    hashed = stored(in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle).alias("fingerprint")))
-    classes = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = components(near_links(classes.select("fingerprint"), radius))
-    rooted = (classes.join(roots, classes.fingerprint == roots.node, "left")
-              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    component = rooted.join(least, "root").select("fingerprint", "component_id")
-    return (hashed.join(component, "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+    return _grouped(docs, doc_id, text, shingle, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                      radius: int = 2) -> DataFrame:
     """The documents without those that are near copies of one with a smaller id.
 
-    Documents without an id stay.
+    Documents without an id stay.  Other texts with the id of one that goes are
+    judged by themselves.
     """
-    groups = near_copies(docs, doc_id, text, shingle, radius)
-    leave = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
-    return rows.join(leave, "id", "left_anti").select("row.*")
+    groups = _grouped(docs, doc_id, text, shingle, radius)
+    leave = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id"), "body").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("body"))
+    return rows.join(leave, ["id", "body"], "left_anti").select("row.*")

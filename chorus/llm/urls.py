@@ -144,5 +144,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
         return pd.DataFrame(found, columns=["rule", "verdict"])
 
     others = [c for c in parsed.columns if c not in ("rule", "verdict")]
-    return (parsed.select(*others, judge("host", "path").alias("judged"))
-            .select(*others, "judged.rule", "judged.verdict"))
+    return (parsed.select(F.struct(*others).alias("page"), judge("host", "path").alias("judged"))
+            .select("page.*", "judged.rule", "judged.verdict"))
