@@ -21,6 +21,8 @@ from chorus.session import stored
 
 # 65,536 runs: at a hundred billion texts a merged run is some 20 MB.
 QUOTIENT_BITS = 16
+# Tasks that share the copies of one text.
+SPLIT = 16
 RUN_SCHEMA = "quotient int, remainders binary, counts binary"
 
 
@@ -100,9 +102,12 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     clean = normalised(text)
     keyed = stored(docs.select(F.col(doc_id).alias("doc_id"), F.sha2(clean, 256).alias("text_sha256"),
                                F.xxhash64(clean).alias("fingerprint")))
+    # The copies of a very common text are spread over tasks; grouping then sends one row of each task.
+    repeated = (repeated_fingerprints(keyed.select("fingerprint"))
+                .withColumn("part", F.explode(F.array(*map(F.lit, range(SPLIT))))))
     suspects = (docs.select(F.col(doc_id).alias("doc_id"), clean.alias("clean"))
-                .withColumn("fingerprint", F.xxhash64("clean"))
-                .join(repeated_fingerprints(keyed.select("fingerprint")), "fingerprint", "left_semi"))
+                .withColumns({"fingerprint": F.xxhash64("clean"), "part": F.pmod(F.xxhash64("doc_id"), F.lit(SPLIT)).cast("int")})
+                .join(repeated, ["fingerprint", "part"], "left_semi"))
     groups = (suspects.groupBy("clean").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1")
               .select(F.sha2("clean", 256).alias("sha"), "keep_id", "group_size"))
