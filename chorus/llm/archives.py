@@ -36,6 +36,8 @@ RECORD = ("record_id string, record_type string, url string, refers_to string, p
           "payload_bytes long, payload binary")
 # Bytes read for one group of neighbouring records, and the gap that may lie between them.
 READ_AHEAD, GAP = 8 << 20, 64 << 10
+# Bytes of records that a task reads at most, on average.
+TASK_BYTES = 128 << 20
 
 
 class Member(NamedTuple):
@@ -158,7 +160,12 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
 
 def locate_records(paths: DataFrame) -> DataFrame:
-    """(path, start, length) of every record that the packages' indexes list."""
+    """(path, start, length) of every record that the packages' indexes list.
+
+    A line of an index ends with a JSON object; a sort key and a time may
+    stand before it.  File names are those of members, with or without their
+    folder ``archive/``.
+    """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x for batch in batches for x in batch["path"].to_pylist()):
             system, place = fs.FileSystem.from_uri(path)
@@ -167,10 +174,11 @@ def locate_records(paths: DataFrame) -> DataFrame:
                 for index in (m for m in found.values() if m.name.startswith("indexes/")):
                     if index.method != zipfile.ZIP_STORED:
                         raise ValueError(f"{path}: {index.name} isn't stored")
-                    lines = [json.loads(x) for x in source.read_at(index.size, index.start).splitlines()]
+                    lines = [json.loads(x[x.index(b"{"):]) for x in source.read_at(index.size, index.start).splitlines() if b"{" in x]
+                    files = [found.get(x["filename"]) or found[f"archive/{x['filename']}"] for x in lines]
                     yield pa.RecordBatch.from_pydict({
                         "path": pa.array([path] * len(lines), pa.string()),
-                        "start": pa.array([found[x["filename"]].start + int(x["offset"]) for x in lines], pa.int64()),
+                        "start": pa.array([f.start + int(x["offset"]) for f, x in zip(files, lines)], pa.int64()),
                         "length": pa.array([int(x["length"]) for x in lines], pa.int64())})
 
     return paths.mapInArrow(locate, "path string, start long, length long")
@@ -179,8 +187,9 @@ def locate_records(paths: DataFrame) -> DataFrame:
 def read_records(paths: DataFrame, payload: bool = True) -> DataFrame:
     """Every record of the packages, with columns as in ``RECORD``.
 
-    The records of large packages are spread over tasks.  Neighbouring ones
-    are read in one range.  Without ``payload`` that column is null.
+    Records are spread over tasks by their bytes, whatever packages they lie
+    in.  Neighbouring ones are read in one range.  Without ``payload`` that
+    column is null.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORD.split(", ")]
@@ -196,7 +205,11 @@ def read_records(paths: DataFrame, payload: bool = True) -> DataFrame:
                 columns[-1] = [None] * len(found)
             yield pa.RecordBatch.from_arrays([pa.array(c, types.get(n, pa.string())) for n, c in zip(names, columns)], names)
 
-    return (locate_records(paths).repartitionByRange("path", "start").sortWithinPartitions("path", "start")
+    places = stored(locate_records(paths))
+    size = places.agg(F.sum("length")).first()[0] or 0
+    # Index rows are tiny, so adaptive execution would put them all into one task if the number were left to it.
+    tasks = max(paths.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return (places.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
             .mapInArrow(read, RECORD))
 
 

@@ -6,6 +6,7 @@ All texts, pages and vectors are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import os
@@ -100,6 +101,13 @@ def test_near_copies_match_all_pairs(spark):
     assert simhash.near_copies(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_other_texts_with_the_id_of_a_copy_stay(spark):
+    rng = random.Random(12)
+    copied, other = sentence(rng, 60), sentence(rng, 60)
+    left = simhash.drop_near_copies(documents(spark, [copied, copied, other, None], ids=[1, 2, 2, None]))
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == [(0, ""), (1, copied), (2, other)]
+
+
 def test_shard_links_connect_chains(spark):
     values = [0, 0b11, 0b1111, 0b111111, 1 << 40 | 0b10101010101]
     links = spark.createDataFrame([(v,) for v in values], "fingerprint long")
@@ -310,6 +318,13 @@ def test_longest_rule_wins(spark, url, expected):
     assert (row["host"], row["path"], row["rule"], row["verdict"]) == expected
 
 
+def test_every_column_of_pages_stays(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/", "own", "own")], "page_id long, url string, judged string, page string")
+    assert urls.judge_urls(pages, RULES).first().asDict() == {
+        "page_id": 1, "url": "http://a.com/", "judged": "own", "page": "own", "host": "a.com", "path": "/", "rule": "com/", "verdict": "allow"}
+    assert urls.judge_urls(pages.limit(0), RULES).count() == 0
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(4000).selectExpr("concat('key', id) AS key")
     listed = {f"key{i}" for i in range(0, 4000, 7)}
@@ -420,6 +435,26 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert archives.read_records(archives.write_archives(pages.limit(0), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_records_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a.com/").alias("url"),
+                                    F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(50)).alias("html"))
+    records = archives.read_records(archives.write_archives(pages.coalesce(1), f"file://{tmp_path}/out"), payload=False)
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and len(tasks) > 4
+
+
+def test_indexes_with_sort_keys(spark, tmp_path):
+    data = archives.record("urn:page:1", "http://a.com/", b"hello", None)
+    line = b'com,a)/ 20260101000000 {"url": "http://a.com/", "filename": "data.warc", "offset": "3", "length": "%d"}\n'
+    packed = gzip.compress(data)
+    with zipfile.ZipFile(tmp_path / "one.wacz", "w") as package:
+        package.writestr("archive/data.warc", b"..." + packed)
+        package.writestr("indexes/index.cdx", line % len(packed))
+    paths = spark.createDataFrame([(f"file://{tmp_path}/one.wacz",)], "path string")
+    row = archives.read_records(paths).first()
+    assert (row["record_id"], row["payload"]) == ("urn:page:1", b"hello")
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_are_found_with_and_without_zip64(tmp_path, monkeypatch, wide):
     if wide:
