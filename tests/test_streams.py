@@ -61,6 +61,24 @@ def test_posts_to_points_stream_equals_the_rule(spark, sf001):
     same_multiset(streams.post_stream_to_points(spark, sf001), expected)
 
 
+@pytest.fixture(scope="module")
+def foldered(spark, sf0001) -> str:
+    """The tables of sf0001, each as a folder of several files."""
+    base = run_dir(spark, "test-folders")
+    for name in ("post_messages", "scored_messages", "sentiment_points", "statuses", "trend_snapshots", "lexicon", "modifiers"):
+        spark.read.parquet(tables.table_path(sf0001, name)).repartition(3).write.parquet(tables.table_path(base, name))
+    return base
+
+
+@pytest.mark.parametrize("query", [
+    streams.enrich_once_stream,
+])
+def test_streams_read_tables_of_several_files(spark, sf0001, foldered, query):
+    streamed = query(spark, foldered)
+    assert streamed.count() > 0
+    same_multiset(streamed, query(spark, sf0001))
+
+
 def test_rejected_and_accepted_cover_every_message(spark, sf001):
     parsed = M.parse_posts(inputs.post_messages(spark, sf001))
     total = inputs.post_messages(spark, sf001).count()
