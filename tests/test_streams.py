@@ -77,6 +77,7 @@ def foldered(spark, sf0001) -> str:
     streams.load_points_stream,
     streams.post_stream_to_points,
     streams.publish_scored_topic,
+    streams.watermarked_engagement_stream,
 ])
 def test_streams_read_tables_of_several_files(spark, sf0001, foldered, query):
     streamed = query(spark, foldered)
