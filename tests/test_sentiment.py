@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chorus.operators.sentiment import Scorer, longest_of, score_sentiment, score_sentiment_by_join
+from chorus.operators.sentiment import Scorer, longest_of, score_sentiment, score_sentiment_by_join, tokens_sql
 
 # A word table made up for these tests.
 WORDS = [("good", 2.0), ("love", 3.2), ("bad", -2.5), ("awful", -3.0), ("Nice", 9.0), (":)", 1.5)]
@@ -39,6 +39,18 @@ def test_phrase_scores(spark, tables):
         assert got[i] == expected, phrase
 
 
+@pytest.mark.parametrize("text,tokens", [
+    ("(well), it's so-so...", ["well", "it's", "so-so"]),
+    (":) ok. (a) --- 'tis", [":)", "ok.", "(a)", "---", "tis"]),       # two or fewer characters would be left
+    ("caf\u00e9!\u00a0\u00e9\u00e9\u00e9?\x1f\x00ab.", ["caf\u00e9", "\u00e9\u00e9\u00e9", "\x00ab"]),
+    ("\U0001f600\U0001f600! \U0001f600\U0001f600\U0001f600!", ["\U0001f600\U0001f600!", "\U0001f600\U0001f600\U0001f600"]),
+    (" \n", []),
+])
+def test_tokens_lose_edge_punctuation_when_enough_is_left(spark, text, tokens):
+    row = spark.createDataFrame([(text,)], "body string").select(F.expr(tokens_sql("body")).alias("tokens")).first()
+    assert row.tokens == tokens
+
+
 def test_join_plan_agrees_with_inline_plan(spark, tables, sf001):
     lex, mods = tables
     texts = spark.read.parquet(f"{sf001}/statuses.parquet").select(F.col("text").alias("body")).distinct()
