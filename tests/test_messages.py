@@ -44,6 +44,12 @@ def test_post_parsing_accepts_and_rejects(spark):
     assert ok[10].tags == "Caf�"
 
 
+def test_parsing_runs_as_compiled_code(spark, sf001):
+    plan = M.parse_posts(spark.read.parquet(f"{sf001}/post_messages.parquet"))._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert steps and all("*(" in line for line in steps)
+
+
 def test_scored_parsing_requires_fields_and_a_decimal_score(spark):
     base = '"tweet_id":"1","created_at":"2026-03-04T16:00:05.000Z","user_id":"7","retweet":false'
     values = [("{" + base + ',"score":"-0.1207"}').encode(), ("{" + base + ',"score":"NaN"}').encode(),

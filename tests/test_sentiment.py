@@ -64,6 +64,15 @@ def test_join_plan_agrees_with_inline_plan(spark, tables, sf001):
     assert a == b
 
 
+def test_each_word_of_a_long_table_is_looked_up_in_a_short_map(spark):
+    words = [(f"{start}{i}", float(i)) for i in range(1, 100) for start in ("word", "m\u00f6ve", "\u8a9e", "\U0001f600")]
+    scorer = Scorer(spark.createDataFrame(words, "token string, valence double"), spark.createDataFrame(MODS, "token string, kind string"))
+    for row in scorer.apply(spark.createDataFrame(words, "tweet_body string, valence double")).collect():
+        assert row.score == pytest.approx(row.valence / (row.valence ** 2 + 15) ** 0.5, abs=1e-4), row.tweet_body
+    maps = re.findall(r"map_from_arrays\(split\('([^']*)'", scorer._score_sql("tweet_body"))
+    assert max(len(keys.split("\u0001")) for keys in maps) < 50
+
+
 def test_scores_in_range(spark, sf001):
     from chorus.plans.statuses import score_statuses
     s = score_statuses(spark, sf001)
